@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.bands import price_category, session_category
 from clicktrail.functions.time import event_time_parts, parse_event_time
-from clicktrail.operators import behaviour, clean, metrics, quality
+from clicktrail.operators import approx, behaviour, clean, graph, metrics, quality, sampling
 from clicktrail.sources.tables import click_events
 
 
@@ -608,3 +608,51 @@ def region_hour_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     hours = metrics.activity_by_region_hour(_cleaned(spark, base_dir), sort=False)
     return behaviour.region_hour_anomalies(hours)
 
+
+
+# --- approximate aggregates, samples and graphs -----------------------------
+
+
+def approx_distinct_users_region_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact events and sketched distinct users per region, date and hour."""
+    return approx.approx_distinct_users_region_hour(_cleaned(spark, base_dir))
+
+
+def approx_daily_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact events and sketched distinct users per day."""
+    return approx.approx_daily_users(_cleaned(spark, base_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of duration per device."""
+    return approx.approx_duration_quantiles(_cleaned(spark, base_dir))
+
+
+def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products above one percent of the events that name a product."""
+    return approx.frequent_products(_cleaned(spark, base_dir))
+
+
+def sample_events_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of cleaned events in every region."""
+    return sampling.sample_by_region(_cleaned(spark, base_dir), fraction=0.01, seed=42)
+
+
+USER_SESSION_COMPONENTS_SQL = _WITH_CLEAN + """
+, e AS (SELECT DISTINCT user_id, session_id FROM c
+        WHERE session_id IS NOT NULL AND user_id NOT IN ('unknown_user', '')),
+  n AS (SELECT DISTINCT user_id FROM c WHERE user_id NOT IN ('unknown_user', '')),
+  l AS (SELECT DISTINCT a.user_id AS u, b.user_id AS v FROM e a JOIN e b USING (session_id)
+        WHERE a.user_id <> b.user_id),
+  r AS (SELECT * FROM (WITH RECURSIVE reach(u, v) AS (
+          SELECT user_id, user_id FROM n
+          UNION SELECT reach.u, l.v FROM reach JOIN l ON reach.v = l.u)
+        SELECT * FROM reach)),
+  k AS (SELECT u AS user_id, min(v) AS component_id FROM r GROUP BY u)
+SELECT user_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM k
+"""
+
+
+def user_session_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Identity clusters: users linked through shared sessions, transitively."""
+    return graph.user_session_components(_cleaned(spark, base_dir))

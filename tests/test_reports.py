@@ -51,6 +51,7 @@ PAIRS = {
     "device_region_pivot": (reports.device_region_pivot, reports.DEVICE_REGION_PIVOT_SQL),
     "hour_of_week_profile": (reports.hour_of_week_profile, reports.HOUR_OF_WEEK_PROFILE_SQL),
     "region_hour_anomalies": (reports.region_hour_anomalies, reports.REGION_HOUR_ANOMALIES_SQL),
+    "user_session_components": (reports.user_session_components, reports.USER_SESSION_COMPONENTS_SQL),
 }
 
 
