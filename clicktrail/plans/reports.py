@@ -656,3 +656,22 @@ SELECT user_id, component_id, count(*) OVER (PARTITION BY component_id) AS compo
 def user_session_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Identity clusters: users linked through shared sessions, transitively."""
     return graph.user_session_components(_cleaned(spark, base_dir))
+
+
+# --- models -----------------------------------------------------------------
+
+
+def session_conversion_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every session scored by a purchase model trained on the other sessions' events."""
+    from clicktrail.operators import models
+
+    _model, scored = models.train_conversion_model(_cleaned(spark, base_dir))
+    return scored
+
+
+def user_behaviour_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users clustered into behaviour segments."""
+    from clicktrail.operators import models
+
+    _model, segments = models.behaviour_segments(_cleaned(spark, base_dir))
+    return segments
