@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -36,8 +36,19 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    # Floats sort by a rounded value so that tiny summation-order differences
+    # do not reorder rows; the comparison itself uses a tolerance.
+    if isinstance(x, float):
+        return float(f"{x:.6g}")
+    return x
+
+
 def _key(row):
-    return tuple((x is None, "" if x is None else repr(type(x).__name__), x if x is not None else 0) for x in row)
+    return tuple(
+        (x is None, "" if x is None else type(x).__name__, _sortable(x) if x is not None else 0)
+        for x in row
+    )
 
 
 def _close(a, b) -> bool:
