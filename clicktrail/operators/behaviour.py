@@ -230,3 +230,27 @@ def region_hour_anomalies(region_hours: DataFrame, threshold: float = 3.0) -> Da
         .filter(F.abs(F.col("z")) > threshold)
         .select("region", "event_date", "event_hour", "total_events", "region_mean", "region_stddev", "z")
     )
+
+
+def conversion_by_device_daily(cleaned: DataFrame) -> DataFrame:
+    """Per session day and device: real sessions, those with a purchase, and their ratio.
+
+    A session's day and device are those of its earliest event (ties go to
+    the smaller device text). Counting sessions rather than events compares
+    devices by how often a visit ends in a purchase.
+    """
+    per_session = (
+        cleaned.filter(F.col("session_id").isNotNull())
+        .groupBy("session_id")
+        .agg(
+            F.min(F.struct("event_timestamp", "device")).alias("first"),
+            F.max(_is(PURCHASE).cast("int")).alias("bought"),
+        )
+    )
+    out = per_session.groupBy(
+        F.to_date("first.event_timestamp").alias("session_date"), F.col("first.device").alias("device")
+    ).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("bought").cast("long").alias("converted"),
+    )
+    return out.withColumn("conversion_rate", F.col("converted") / F.col("sessions"))

@@ -101,7 +101,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _remove_own_output(spark: SparkSession, path: str) -> None:
+def remove_own_output(spark: SparkSession, path: str) -> None:
     """Delete an output this job writes under its own run folder (never a caller's path)."""
     fs, p = _hadoop_fs(spark, path)
     if fs.exists(p):
@@ -135,7 +135,7 @@ def run_clickstream_etl(
     manifest: list[tuple[str, str, int | None]] = []
 
     # A reused run id starts by withdrawing its completion marker.
-    _remove_own_output(spark, layout.summary)
+    remove_own_output(spark, layout.summary)
 
     if quarantine:
         raw, bad = landed.split_malformed(lines)
@@ -144,11 +144,11 @@ def run_clickstream_etl(
         bad_rows = int(bad_obs.get["rows"])
         if bad_rows == 0:
             # Nothing was malformed: a quarantine exists only when it holds lines.
-            _remove_own_output(spark, layout.quarantine)
+            remove_own_output(spark, layout.quarantine)
         step("quarantine")
     else:
         raw = landed.csv_scan(lines)
-        _remove_own_output(spark, layout.quarantine)
+        remove_own_output(spark, layout.quarantine)
 
     raw, raw_obs = _counted(raw, "ingested")
     deduped, dedup_obs = _counted(clean.dedup_events(raw), "deduplicated")
@@ -219,7 +219,8 @@ def audit_run(spark: SparkSession, run_root: str) -> DataFrame:
         df = read()
         rows.append((dataset, fmt, True, df.count(), len(df.columns) if columns else None))
 
-    probe("cleaned_events", "parquet", layout.cleaned, lambda: spark.read.parquet(layout.cleaned))
+    probe("cleaned_events", "parquet", layout.cleaned,
+          lambda: files.read_partitioned_events(spark, layout.cleaned))
     for name in RESULT_TABLES:
         path = layout.aggregated(name)
         probe(name, "parquet", path, lambda p=path: spark.read.parquet(p))

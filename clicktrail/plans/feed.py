@@ -66,21 +66,23 @@ def merge_feed_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
     Per key (user after filling, session, timestamp text) the stored row is
     that of the latest passing message by (arrived_at, feed_offset). A key's
     timestamp fixes its event_date, so only the day partitions the batch
-    touches are read, merged and rewritten. The merged rows are checkpointed
-    before the rewrite, because a partition cannot be overwritten while it
-    is being read.
+    touches are read (a semi-join on the partition column, which prunes the
+    scan) and rewritten. Dynamic partition overwrite replaces those partitions
+    only when the job commits, after every read has finished, so the table
+    can be its own input.
     """
-    incoming = latest_per_key(clean_messages(batch), EVENT_KEY_FILLED, ("arrived_at", "feed_offset"))
-    days = sorted(r[0] for r in incoming.select("event_date").distinct().collect())
-    if not days:
-        return
+    key, by = EVENT_KEY_FILLED, ("arrived_at", "feed_offset")
+    incoming = latest_per_key(clean_messages(batch), key, by)
     merged = incoming
     if path_exists(spark, table):
-        stored = spark.read.schema(FEED_CLEAN_SCHEMA).parquet(table).filter(
-            F.col("event_date").isin(days)
-        ).select(*FEED_COLUMNS)
-        merged = latest_per_key(stored.unionByName(incoming), EVENT_KEY_FILLED, ("arrived_at", "feed_offset"))
-    merged = merged.checkpoint()
+        touched = incoming.select("event_date").distinct()
+        stored = (
+            spark.read.schema(FEED_CLEAN_SCHEMA)
+            .parquet(table)
+            .join(touched, "event_date", "left_semi")
+            .select(*FEED_COLUMNS)
+        )
+        merged = latest_per_key(stored.unionByName(incoming), key, by)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -119,8 +121,9 @@ def upsert_feed(
     feed.withColumn("arrival_day", F.date_format(day, "yyyy-MM-dd")).write.mode("overwrite").partitionBy(
         "arrival_day"
     ).parquet(store.staged)
-    staged = spark.read.parquet(store.staged)
-    days = sorted(r[0] for r in staged.select("arrival_day").distinct().collect())
+    staged_schema = T.StructType(list(FEED_SCHEMA.fields) + [T.StructField("arrival_day", T.StringType())])
+    staged = spark.read.schema(staged_schema).parquet(store.staged)
+    days = sorted(r[0] for r in staged.select("arrival_day").distinct().collect() if r[0] is not None)
     for d in days:
         merge_feed_batch(spark, staged.filter(F.col("arrival_day") == F.lit(d)).drop("arrival_day"), store.table)
         if on_batch:

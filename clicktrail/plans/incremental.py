@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from clicktrail.functions.time import parse_event_time
 from clicktrail.operators import clean, metrics
-from clicktrail.plans.etl import _remove_own_output, path_exists
+from clicktrail.plans.etl import remove_own_output, path_exists
 from clicktrail.plans.landing import CSV_SCAN_SQL
 from clicktrail.plans.reports import DAILY_ACTIVITY_SQL
 from clicktrail.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
@@ -48,6 +48,15 @@ def _overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
     )
 
 
+def _raw_store_schema(partition: T.StructField) -> T.StructType:
+    """Raw rows plus the partition columns of a raw store."""
+    return T.StructType(list(RAW_SCHEMA.fields) + [T.StructField("raw_date", T.DateType()), partition])
+
+
+DAILY_RAW_SCHEMA = _raw_store_schema(T.StructField("landing_date", T.DateType()))
+INGEST_RAW_SCHEMA = _raw_store_schema(T.StructField("file_key", T.StringType()))
+
+
 def _with_raw_date(raw: DataFrame) -> DataFrame:
     dated = raw.withColumn("raw_date", F.to_date(parse_event_time("timestamp")))
     return dated.filter(F.col("raw_date").isNotNull())
@@ -61,6 +70,7 @@ def _dates(df: DataFrame, col: str) -> list:
 def _refresh_days(
     spark: SparkSession,
     raw_store: str,
+    store_schema: T.StructType,
     days: list,
     target: str,
     build: Callable[[DataFrame], DataFrame],
@@ -69,9 +79,10 @@ def _refresh_days(
     if not days:
         return
     rows = (
-        spark.read.parquet(raw_store)
+        spark.read.schema(store_schema)
+        .parquet(raw_store)
         .filter(F.col("raw_date").isin(days))
-        .select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields])
+        .select(*RAW_COLUMNS)
     )
     seen = Observation("written_days")
     out = build(rows).observe(seen, F.collect_set("event_date").alias("days"))
@@ -80,7 +91,7 @@ def _refresh_days(
     # A day whose events all became invalid has no rows left to overwrite it with.
     for day in days:
         if day not in written:
-            _remove_own_output(spark, f"{target}/event_date={day.isoformat()}")
+            remove_own_output(spark, f"{target}/event_date={day.isoformat()}")
 
 
 @dataclass(frozen=True)
@@ -111,10 +122,12 @@ def load_landing_date(spark: SparkSession, store: DailyStore, day) -> None:
     )
     raw = _with_raw_date(landed.csv_scan(lines)).withColumn("landing_date", F.lit(day))
     _overwrite_partitions(raw, store.raw, ["raw_date", "landing_date"])
-    stored = spark.read.parquet(store.raw).filter(F.col("landing_date") == F.lit(day))
+    stored = spark.read.schema(DAILY_RAW_SCHEMA).parquet(store.raw).filter(
+        F.col("landing_date") == F.lit(day)
+    )
     touched = _dates(stored, "raw_date")
     _refresh_days(
-        spark, store.raw, touched, store.daily,
+        spark, store.raw, DAILY_RAW_SCHEMA, touched, store.daily,
         lambda rows: metrics.daily_activity(clean.clean_events(rows), sort=False),
     )
 
@@ -129,7 +142,8 @@ def backfill_daily_by_landing_date(spark: SparkSession, lines: DataFrame, root:
     store = DailyStore(root.rstrip("/"))
     staged = lines.withColumn("landing_date", landed.landing_date("file_name"))
     staged.write.mode("overwrite").partitionBy("landing_date").parquet(store.landed)
-    for day in _dates(spark.read.parquet(store.landed), "landing_date"):
+    landed_schema = T.StructType(list(LINES_SCHEMA.fields) + [T.StructField("landing_date", T.DateType())])
+    for day in _dates(spark.read.schema(landed_schema).parquet(store.landed), "landing_date"):
         load_landing_date(spark, store, day)
     return read_daily(spark, store.daily)
 
@@ -192,7 +206,9 @@ def ingest_new_files(
     step = on_step or (lambda _name: None)
     fresh = landed_lines
     if path_exists(spark, store.ledger):
-        done = spark.read.parquet(store.ledger).select("file_name")
+        done = spark.read.schema("file_name string, loaded_at timestamp").parquet(store.ledger).select(
+            "file_name"
+        )
         fresh = landed_lines.join(done, "file_name", "left_anti")
     new_files = [r.file_name for r in fresh.select("file_name").distinct().collect()]
     if not new_files:
@@ -208,9 +224,10 @@ def ingest_new_files(
         .select(_file_key("file_name"))
     )
     touched = _dates(
-        spark.read.parquet(store.raw).join(keys, "file_key", "left_semi"), "raw_date"
+        spark.read.schema(INGEST_RAW_SCHEMA).parquet(store.raw).join(keys, "file_key", "left_semi"),
+        "raw_date",
     )
-    _refresh_days(spark, store.raw, touched, store.cleaned, clean.clean_events)
+    _refresh_days(spark, store.raw, INGEST_RAW_SCHEMA, touched, store.cleaned, clean.clean_events)
     step("cleaned")
     ledger = spark.createDataFrame([(f,) for f in new_files], "file_name string").withColumn(
         "loaded_at", F.current_timestamp()

@@ -675,3 +675,21 @@ def user_behaviour_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
     _model, segments = models.behaviour_segments(_cleaned(spark, base_dir))
     return segments
+
+
+CONVERSION_BY_DEVICE_DAILY_SQL = _WITH_CLEAN + """
+, s AS (
+  SELECT session_id, first(device ORDER BY event_timestamp, device) AS device,
+         CAST(min(event_timestamp) AS DATE) AS session_date,
+         max(CASE WHEN action = 'purchase' THEN 1 ELSE 0 END) AS bought
+  FROM c WHERE session_id IS NOT NULL GROUP BY session_id
+)
+SELECT session_date, device, count(*) AS sessions, CAST(sum(bought) AS BIGINT) AS converted,
+       sum(bought) / count(*) AS conversion_rate
+FROM s GROUP BY session_date, device
+"""
+
+
+def conversion_by_device_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions, purchasing sessions and conversion rate per day and device."""
+    return behaviour.conversion_by_device_daily(_cleaned(spark, base_dir))

@@ -47,9 +47,6 @@ from clicktrail.sources.tables import FEED_SCHEMA
 DAY_CLOSES_AFTER = dt.timedelta(days=2)
 HOUR_CLOSES_AFTER = dt.timedelta(hours=3)
 
-_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-
-
 @dataclass(frozen=True)
 class FeedOutputs:
     """Folders of the job's tables, state and progress under one root."""
@@ -151,7 +148,7 @@ def _as_utc(t: dt.datetime | None) -> dt.datetime | None:
 def _event_days(spark: SparkSession, out: FeedOutputs) -> list[dt.date]:
     if not path_exists(spark, out.events):
         return []
-    days = spark.read.parquet(out.events).select("event_date").distinct().collect()
+    days = read_events(spark, out).select("event_date").distinct().collect()
     return sorted(r[0] for r in days if r[0] is not None)
 
 

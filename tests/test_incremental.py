@@ -76,3 +76,16 @@ def test_ingest_runs_load_each_file_once(spark, data_root, scratch):
 
     ok, why = rows_equal(got, duck(base), CLEAN_SCANNED_SQL)
     assert ok, why
+
+
+def test_empty_inputs_change_nothing(spark, scratch):
+    # Made-up landing: a header-only file, so no data line at all.
+    lines = spark.createDataFrame([("inbox/2024-01-09/a.csv", 1, HEADER)], LINES_SCHEMA)
+    assert incremental.backfill_daily_by_landing_date(spark, lines, scratch + "/d").count() == 0
+    assert incremental.ingest_new_files(spark, lines, scratch + "/i") == 1
+    assert incremental.read_cleaned(spark, incremental.IngestStore(scratch + "/i").cleaned).count() == 0
+    assert incremental.ingest_new_files(spark, lines, scratch + "/i") == 0
+    from clicktrail.sources.tables import FEED_SCHEMA
+
+    empty_feed = spark.createDataFrame([], FEED_SCHEMA)
+    assert feed.upsert_feed(spark, empty_feed, scratch + "/u").count() == 0

@@ -52,6 +52,8 @@ PAIRS = {
     "hour_of_week_profile": (reports.hour_of_week_profile, reports.HOUR_OF_WEEK_PROFILE_SQL),
     "region_hour_anomalies": (reports.region_hour_anomalies, reports.REGION_HOUR_ANOMALIES_SQL),
     "user_session_components": (reports.user_session_components, reports.USER_SESSION_COMPONENTS_SQL),
+    "conversion_by_device_daily": (
+        reports.conversion_by_device_daily, reports.CONVERSION_BY_DEVICE_DAILY_SQL),
 }
 
 
