@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.functions.bands import price_category, session_category
 from clicktrail.functions.time import event_time_parts, parse_event_time
-from clicktrail.schema import CLEAN_COLUMNS, EVENT_KEY, FILL_DEFAULTS, SURVIVOR_ORDER
+from clicktrail.schema import CLEAN_COLUMNS, EVENT_KEY, FILL_DEFAULTS, RAW_COLUMNS, SURVIVOR_ORDER
 
 
 def first_per_key(
@@ -104,11 +104,29 @@ def clean_rows(df: DataFrame) -> DataFrame:
     """Steps after deduplication: fill, filter, parse and enrich, per row.
 
     Needs no shuffle, so it also serves streams and merges whose rows were
-    deduplicated by other means.
+    deduplicated by other means. Built as one projection and one filter, so
+    the plan stays flat however many rules there are.
     """
-    out = filter_price(filter_duration(filter_user(fill_defaults(df))))
-    return enrich(filter_timestamp(out)).select(
-        *CLEAN_COLUMNS, *[c for c in df.columns if c not in CLEAN_COLUMNS]
+    extra = [c for c in df.columns if c not in CLEAN_COLUMNS]
+    filled = [
+        F.coalesce(F.col(c), F.lit(FILL_DEFAULTS[c])).alias(c) if c in FILL_DEFAULTS else F.col(c)
+        for c in RAW_COLUMNS
+    ]
+    parsed = df.select(*filled, parse_event_time("timestamp").alias("event_timestamp"), *extra)
+    kept = parsed.filter(
+        (F.col("user_id") != "")
+        & (F.col("duration_sec") > 0)
+        & (F.col("price") >= 0)
+        & F.col("event_timestamp").isNotNull()
+    )
+    parts = event_time_parts("event_timestamp")
+    return kept.select(
+        *RAW_COLUMNS,
+        "event_timestamp",
+        *[parts[c].alias(c) for c in ("event_date", "event_hour", "event_dayofweek")],
+        session_category("duration_sec").alias("session_category"),
+        price_category("price").alias("price_category"),
+        *extra,
     )
 
 
@@ -120,4 +138,4 @@ def clean_events(raw: DataFrame) -> DataFrame:
     then add event_timestamp, event_date, event_hour, event_dayofweek,
     session_category and price_category.
     """
-    return clean_rows(dedup_events(raw)).select(*CLEAN_COLUMNS)
+    return clean_rows(dedup_events(raw))
