@@ -81,16 +81,15 @@ def write_csv_report(
 ) -> None:
     """Write one ';'-separated CSV file with a header, rows in `order`, replacing the target.
 
-    Reports are aggregated tables, so a single writer task is affordable;
-    the global sort runs before the single-partition coalesce, which then
-    concatenates the sorted ranges in order. An `observation` receives the
-    written row count as `rows`; it sits above the sort so that the sort's
-    sampling pass is not counted.
+    Reports are aggregated tables and one file means one writer task, so the
+    rows are gathered into a single partition and sorted there: a range
+    shuffle over many tasks would only be funnelled into that writer again.
+    An `observation` receives the written row count as `rows`.
     """
-    ordered = df.orderBy(*order)
+    ordered = df.repartition(1).sortWithinPartitions(*order)
     if observation is not None:
         ordered = ordered.observe(observation, F.count(F.lit(1)).alias("rows"))
-    ordered.coalesce(1).write.mode("overwrite").options(**REPORT_CSV_OPTIONS).csv(path)
+    ordered.write.mode("overwrite").options(**REPORT_CSV_OPTIONS).csv(path)
 
 
 def read_csv_report(spark: SparkSession, path: str) -> DataFrame:
