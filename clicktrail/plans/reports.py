@@ -8,7 +8,6 @@ DuckDB SQL over a view named `click_events`; tests run both and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicktrail.functions.bands import price_category, session_category
 from clicktrail.functions.time import event_time_parts, parse_event_time
