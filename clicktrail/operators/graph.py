@@ -2,11 +2,13 @@
 
 Min-label propagation over the user-session bipartite graph: every user
 starts with its own id as label; each round a session takes the least label of
-its users and each user the least label of its sessions. Labels only fall, so
-the loop ends when a round changes nothing, after about as many rounds as the
-longest chain of links. Each round is two grouped aggregates and two joins on
-the edge list; the labels are checkpointed to the shared checkpoint folder so
-the lineage stays one round long and a lost executor recomputes one round.
+its users and each user the least label of its sessions, then each user also
+takes the label of its label (pointer jumping), which halves long chains
+every round. Labels are always user ids of the same component and only fall,
+so the loop ends when a round changes nothing. Each round is grouped
+aggregates and joins on the edge list; the labels are checkpointed to the
+shared checkpoint folder so the lineage stays one round long and a lost
+executor recomputes one round.
 """
 
 from __future__ import annotations
@@ -47,10 +49,15 @@ def user_session_components(
             .groupBy("user_id")
             .agg(F.min("slabel").alias("offer"))
         )
-        step = labels.join(offered, "user_id", "left").select(
+        proposed = labels.join(offered, "user_id", "left").select(
+            "user_id", F.least("label", F.coalesce("offer", "label")).alias("label"), "offer",
+            F.col("label").alias("_old"),
+        )
+        jumps = proposed.select(F.col("user_id").alias("label"), F.col("label").alias("_jump"))
+        step = proposed.join(jumps, "label", "left").select(
             "user_id",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
+            F.least("label", F.coalesce("_jump", "label")).alias("label"),
+            (F.least("label", F.coalesce("_jump", "label")) < F.col("_old")).alias("_changed"),
         ).checkpoint()
         labels = step.select("user_id", "label")
         if not step.filter("_changed").take(1):
