@@ -32,7 +32,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -122,21 +122,31 @@ PROGRESS_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
         T.StructField("offset_mark", T.LongType()),
         T.StructField("arrival_mark", T.TimestampType()),
+        T.StructField("open_days", T.ArrayType(T.DateType())),
     ]
 )
 
 
-def _marks_before(spark: SparkSession, out: FeedOutputs, batch_id: int) -> tuple[int, dt.datetime | None]:
-    """High-water marks left by the latest batch before `batch_id` (one small row)."""
+def _marks_before(
+    spark: SparkSession, out: FeedOutputs, batch_id: int
+) -> tuple[int, dt.datetime | None, list[dt.date]]:
+    """High-water marks and still-open days left by the latest batch before `batch_id`.
+
+    One small row per batch: the days whose windows have not closed yet are
+    bounded by the lateness allowance (plus stray future dates), not by the
+    size of the event table.
+    """
     if not path_exists(spark, out.progress):
-        return -1, None
+        return -1, None, []
     row = (
         spark.read.schema(PROGRESS_SCHEMA).parquet(out.progress)
         .filter(F.col("batch_id") < batch_id)
         .orderBy(F.desc("batch_id"))
         .first()
     )
-    return (-1, None) if row is None else (row.offset_mark, row.arrival_mark)
+    if row is None:
+        return -1, None, []
+    return row.offset_mark, row.arrival_mark, list(row.open_days or [])
 
 
 def _as_utc(t: dt.datetime | None) -> dt.datetime | None:
@@ -145,13 +155,6 @@ def _as_utc(t: dt.datetime | None) -> dt.datetime | None:
     return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t.astimezone(dt.timezone.utc)
 
 
-def _event_days(spark: SparkSession, out: FeedOutputs) -> list[dt.date]:
-    if not path_exists(spark, out.events):
-        return []
-    days = read_events(spark, out).select("event_date").distinct().collect()
-    return sorted(r[0] for r in days if r[0] is not None)
-
-
 def read_events(spark: SparkSession, out: FeedOutputs) -> DataFrame:
     """The cleaned event table: 15 clean columns plus the surviving message's offset and arrival."""
     if not path_exists(spark, out.events):
@@ -191,6 +194,10 @@ def close_hours(spark: SparkSession, out: FeedOutputs, days: list[dt.date], afte
     _overwrite(rows, out.region_hours, ["event_date", "event_hour"])
 
 
+def _window_end(day: dt.date, after: dt.timedelta) -> dt.datetime:
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc) + after
+
+
 def _closing_between(days: list[dt.date], after: dt.datetime | None, upto: dt.datetime, span: dt.timedelta, lead: dt.timedelta):
     """Days having a window that closes in (after, upto]."""
     picked = []
@@ -211,7 +218,7 @@ def apply_batch(
 ) -> None:
     """The sink of one micro-batch: see the module description for the steps."""
     step = on_step or (lambda _b, _s: None)
-    offset_mark, arrival_mark = _marks_before(spark, out, batch_id)
+    offset_mark, arrival_mark, open_days = _marks_before(spark, out, batch_id)
     arrival_mark = _as_utc(arrival_mark)
     # The batch is read several times: stage it once (replaced on replay), so the
     # stateful step runs once and later steps read plain files.
@@ -224,7 +231,12 @@ def apply_batch(
     cleaned = clean_rows(new.select(*RAW_COLUMNS, "feed_offset", "arrived_at")).withColumn(
         "feed_batch", F.lit(batch_id)
     )
-    _overwrite(cleaned, out.events, ["event_date", "feed_batch"])
+    seen_days = Observation(f"days_{batch_id}")
+    _overwrite(
+        cleaned.observe(seen_days, F.collect_set("event_date").alias("days")),
+        out.events,
+        ["event_date", "feed_batch"],
+    )
     step(batch_id, "events")
     late = cleaned.filter(F.col("arrived_at") >= day_closes_at(F.col("event_date")))
     _overwrite(late, out.late, ["event_date", "feed_batch"])
@@ -239,13 +251,14 @@ def apply_batch(
     new_offset = max(offset_mark, marks.o if marks.o is not None else -1)
     seen = [t for t in (arrival_mark, _as_utc(marks.a)) if t is not None]
     new_arrival = max(seen) if seen else None
+    days = sorted(set(open_days) | set((seen_days.get or {}).get("days") or []))
     if new_arrival is not None:
-        days = _event_days(spark, out)
         closing = _closing_between(days, arrival_mark, new_arrival, DAY_CLOSES_AFTER, DAY_CLOSES_AFTER)
         close_days(spark, out, closing)
         hour_days = _closing_between(days, arrival_mark, new_arrival, dt.timedelta(hours=26), HOUR_CLOSES_AFTER)
         close_hours(spark, out, hour_days, arrival_mark, new_arrival)
-    progress = spark.createDataFrame([(batch_id, new_offset, new_arrival)], PROGRESS_SCHEMA)
+    still_open = [d for d in days if new_arrival is None or _window_end(d, DAY_CLOSES_AFTER) > new_arrival]
+    progress = spark.createDataFrame([(batch_id, new_offset, new_arrival, still_open)], PROGRESS_SCHEMA)
     _overwrite(progress, out.progress, ["batch_id"])
     step(batch_id, "done")
 
@@ -289,8 +302,8 @@ def close_remaining(spark: SparkSession, out: FeedOutputs) -> None:
     """At the end of a finite feed, close every day and hour that is still open."""
     if not path_exists(spark, out.progress):
         return
-    mark = _as_utc(_marks_before(spark, out, 1 << 62)[1])
-    days = _event_days(spark, out)
+    _offset, mark, days = _marks_before(spark, out, 1 << 62)
+    mark = _as_utc(mark)
     far = dt.datetime.max.replace(tzinfo=dt.timezone.utc)
     close_days(spark, out, _closing_between(days, mark, far, DAY_CLOSES_AFTER, DAY_CLOSES_AFTER))
     close_hours(
