@@ -76,3 +76,13 @@ def test_result_tables_sum_to_cleaned_rows(spark, base):
 def test_stage_counts_never_rise(spark, base):
     rows = {r.stage: r.row_count for r in reports.stage_counts(spark, base).collect()}
     assert rows["raw"] >= rows["deduplicated"] >= rows["cleaned"] > 0
+
+
+def test_cleaning_ignores_the_session_time_zone(spark, base):
+    utc = clean.clean_events(click_events(spark, base)).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        local = clean.clean_events(click_events(spark, base)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(map(repr, utc)) == sorted(map(repr, local))
