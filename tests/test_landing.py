@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from clicktrail.operators import clean
 from clicktrail.plans import etl, landing, outputs
 from clicktrail.sources import files, landed
-from clicktrail.sources.tables import LINES_SCHEMA
+from clicktrail.schema import RAW_COLUMNS
+from clicktrail.sources.tables import LINES_SCHEMA, click_lines
 from tests.compare import duck, rows_equal
 
 PAIRS = {
@@ -187,3 +188,21 @@ def test_csv_report_roundtrip_casts_back(spark, data_root):
     for g, w in zip(got, want):
         assert g.user_id == (w.user_id.strip() or None) and int(g.total_sessions) == w.total_sessions
         assert abs(float(g.total_spent) - w.total_spent) <= 1e-9 * max(1.0, abs(w.total_spent))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_csv_file_reader_agrees_with_line_parser(spark, data_root, scratch, folder):
+    base = os.path.join(data_root, folder)
+    lines = click_lines(spark, base)
+    # One folder per landed file, its lines in order in a single part file.
+    (
+        lines.repartition("file_name")
+        .sortWithinPartitions("file_name", "line_no")
+        .select("line", "file_name")
+        .write.partitionBy("file_name")
+        .text(scratch + "/inbox")
+    )
+    from_files = files.read_raw_csv(spark, scratch + "/inbox").select(*RAW_COLUMNS)
+    from_lines = landed.csv_scan(lines)
+    assert from_files.exceptAll(from_lines).count() == 0
+    assert from_lines.exceptAll(from_files).count() == 0
