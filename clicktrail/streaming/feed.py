@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktrail.operators.clean import clean_rows
-from clicktrail.plans.etl import path_exists
+from clicktrail.plans.etl import path_exists, remove_own_output
 from clicktrail.plans.feed import FEED_CLEAN_SCHEMA, FEED_COLUMNS
 from clicktrail.schema import EVENT_KEY, RAW_COLUMNS
 from clicktrail.sources.tables import FEED_SCHEMA
@@ -138,12 +138,17 @@ def _marks_before(
     """
     if not path_exists(spark, out.progress):
         return -1, None, []
-    row = (
-        spark.read.schema(PROGRESS_SCHEMA).parquet(out.progress)
-        .filter(F.col("batch_id") < batch_id)
-        .orderBy(F.desc("batch_id"))
-        .first()
-    )
+    previous = f"{out.progress}/batch_id={batch_id - 1}"
+    if path_exists(spark, previous):
+        # Micro-batch ids are consecutive, so the record of the batch before is one file.
+        marks = spark.read.schema(T.StructType(PROGRESS_SCHEMA.fields[1:])).parquet(previous)
+    else:
+        marks = (
+            spark.read.schema(PROGRESS_SCHEMA).parquet(out.progress)
+            .filter(F.col("batch_id") < batch_id)
+            .orderBy(F.desc("batch_id"))
+        )
+    row = marks.first()
     if row is None:
         return -1, None, []
     return row.offset_mark, row.arrival_mark, list(row.open_days or [])
@@ -260,6 +265,8 @@ def apply_batch(
     still_open = [d for d in days if new_arrival is None or _window_end(d, DAY_CLOSES_AFTER) > new_arrival]
     progress = spark.createDataFrame([(batch_id, new_offset, new_arrival, still_open)], PROGRESS_SCHEMA)
     _overwrite(progress, out.progress, ["batch_id"])
+    # The staged copy served this batch only; a replay stages it again.
+    remove_own_output(spark, staged)
     step(batch_id, "done")
 
 
