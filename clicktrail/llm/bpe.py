@@ -7,51 +7,66 @@ and each piece encoded alone, and pieces that come again are looked up.
 
 from __future__ import annotations
 
+import base64
+import functools
 import os
 import re
+from array import array
 
-import numpy as np
-
-TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Pieces remembered by one Python worker at most (about 100 bytes each).
-REMEMBERED = 400_000
+RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: How the vocabulary splits text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Pieces remembered by one Python worker at most (about 200 bytes each).
+REMEMBERED = 800_000
 
 PIECE = re.compile(r"\s*\S+|\s+")
-#: White space at which another library may not break.
+#: For texts with other white space, at which libraries may differ.
 UNUSUAL_SPACE = re.compile(r"[^\S \t\r\n]")
+SAFE_CUT = re.compile(r"(?<=\S)(?=[ \t\r\n])")
 
 
-def tokenizer_definition(path: str | None = None) -> str:
-    """The tokenizer's definition; by default the file in the folder TOKENIZER_DIR names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
+def token_ranks(path: str | None = None) -> bytes:
+    """The vocabulary: a line for each token's bytes and id; by default the file in the folder TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as f:
         return f.read()
 
 
+@functools.lru_cache(maxsize=1)
+def piece_encoder(ranks: bytes) -> PieceEncoder:
+    """The worker's encoder, which keeps what it remembers from task to task."""
+    return PieceEncoder(ranks)
+
+
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers the ids of pieces seen."""
+    """Encodes texts piece by piece and remembers the ids of pieces seen.
+
+    Names of special tokens in a text are ordinary text.
+    """
 
-    def __init__(self, definition: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    def __init__(self, ranks: bytes) -> None:
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        lines = (line.split() for line in ranks.splitlines())
+        merges = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.encoding = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
         self.known: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
         """The text cut where tokens always end."""
-        return [text] if UNUSUAL_SPACE.search(text) else PIECE.findall(text)
+        return SAFE_CUT.split(text) if UNUSUAL_SPACE.search(text) else PIECE.findall(text)
 
     def encoded(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece as little-endian unsigned 32-bit numbers."""
-        known = self.known
+        """The ids of each piece as unsigned 32-bit numbers."""
+        known, encode = self.known, self.encoding.encode_ordinary
         if len(known) > REMEMBERED:
             known.clear()
-        new = list({p for p in pieces if p not in known})
-        if new:
-            for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [known[p] for p in pieces]
+        found = []
+        for piece in pieces:
+            ids = known.get(piece)
+            if ids is None:
+                ids = known[piece] = array("I", encode(piece)).tobytes()
+            found.append(ids)
+        return found
 
     def ids(self, text: str) -> bytes:
         return b"".join(self.encoded(self.pieces(text)))

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from clicktrail.llm.common import table
 from clicktrail.llm.decontaminate import contaminated_words
 from clicktrail.llm.exact_dedup import exact_duplicates
+from clicktrail.llm.html_text import extract_main_text
+from clicktrail.llm.licences import licence_notices
 from clicktrail.llm.packing import pack_documents
 from clicktrail.llm.quality import fit_quality_rules, scored
+from clicktrail.llm.repeated_passages import remove_repeated_passages
 from clicktrail.llm.simhash import near_duplicates
 
 
@@ -55,3 +58,21 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: its fingerprint over 4-word shingles and its group within 4 bits."""
     return near_duplicates(table(spark, base_dir, "documents"))
+
+
+def passage_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its words, those removed as repeats of earlier documents, and a digest of the rest."""
+    kept = remove_repeated_passages(table(spark, base_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per web page: its main text and how long it is."""
+    return extract_main_text(table(spark, base_dir, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("bigint")
+    )
+
+
+def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: the licences it names."""
+    return licence_notices(table(spark, base_dir, "documents"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.llm.bpe import PieceEncoder, tokenizer_definition
+from clicktrail.llm.bpe import piece_encoder, token_ranks
 from clicktrail.llm.common import text_bytes
 
 END_OF_DOCUMENT = 1
@@ -50,7 +50,7 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
 
 
 def pack_documents(
-    documents: DataFrame, sequence_length: int = 2048, tokenizer_path: str | None = None
+    documents: DataFrame, sequence_length: int = 2048, ranks_path: str | None = None
 ) -> DataFrame:
     """One row per piece of a document: where it starts, and its sequence and offset there.
 
@@ -59,10 +59,10 @@ def pack_documents(
     packed each. An empty table gives no rows. Other columns are ignored.
     """
     spark = documents.sparkSession
-    definition = spark.sparkContext.broadcast(tokenizer_definition(tokenizer_path))
+    ranks = spark.sparkContext.broadcast(token_ranks(ranks_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(definition.value)
+        encoder = piece_encoder(ranks.value)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             rows = []
