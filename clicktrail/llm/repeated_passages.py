@@ -20,7 +20,7 @@ sent once per batch of documents, not once per document.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,11 +36,13 @@ COVER = (1, 2, 4)
 ANCHOR_WORDS = 7
 #: Text bytes whose hashes one group of a shuffle gathers, on average.
 BUCKET_BYTES = 32_000_000
+#: Stands for a NULL doc_id, below all others.
+NO_ID = -(2**63)
 
 #: Hashes with leading bits `bucket`: for each of the `docs` (key, order) `counts` entries of
 #: a hash and a word position. Without hashes, positions are settled and only pass through.
 PACKED = "bucket int, docs binary, counts binary, hashes binary, positions binary"
-POSITIONS = "key bigint, positions binary"
+POSITIONS = "key bigint, found binary"
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -90,14 +92,29 @@ def unpacked(group: pd.DataFrame, hash_type: np.dtype) -> tuple[np.ndarray, np.n
     return docs, np.repeat(np.arange(len(docs)), counts), hashes, np.frombuffer(b"".join(group["positions"]), "u4")
 
 
-def by_document(docs: np.ndarray, doc: np.ndarray, positions: np.ndarray) -> pd.DataFrame:
-    """Rows of POSITIONS for the given entries."""
+def entries(settled: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """docs, the document of each entry, and positions of rows without hashes."""
+    docs, doc, _, positions = unpacked(settled, np.dtype("u4"))
+    return docs, doc, positions
+
+
+def to_documents(docs: np.ndarray, doc: np.ndarray, positions: np.ndarray, buckets: int) -> pd.DataFrame:
+    """Settled positions on their way to the task that gathers their documents: rows of PACKED."""
     order = np.argsort(doc, kind="stable")
-    edges = np.flatnonzero(np.diff(doc[order])) + 1
+    doc, positions = doc[order], positions[order]
+    rows = packed(docs, doc, None, positions, (docs[doc, 0] % buckets).astype("i4"))
+    return pd.DataFrame(list(rows), columns=["bucket", "docs", "counts", "hashes", "positions"])
+
+
+def by_document(group: pd.DataFrame) -> pd.DataFrame:
+    """One row for each document of a group, with all its positions."""
+    docs, doc, positions = entries(group)
+    keys = docs[doc, 0]
+    order = np.argsort(keys, kind="stable")
+    edges = np.flatnonzero(np.diff(keys[order])) + 1
     parts = np.split(order, edges) if len(order) else []
     return pd.DataFrame({
-        "key": np.array([docs[doc[p[0]], 0] for p in parts], "i8"),
-        "positions": [positions[p].tobytes() for p in parts],
+        "key": np.array([keys[p[0]] for p in parts], "i8"), "found": [positions[p].tobytes() for p in parts]
     })
 
 
@@ -134,17 +151,16 @@ def anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Reco
         yield batch_of(rows)
 
 
-def shared_anchors(group: pd.DataFrame) -> pd.DataFrame:
+def shared_anchors(group: pd.DataFrame, buckets: int) -> pd.DataFrame:
     """Positions of anchors that occur more than once; chance agreements are sorted out later."""
     settled = group["hashes"].str.len() == 0
-    docs, doc, _, positions = unpacked(group[settled], np.dtype("u4"))
-    known = by_document(docs, doc, positions)
+    known = to_documents(*entries(group[settled]), buckets)
     docs, doc, hashes, positions = unpacked(group[~settled], np.dtype("u4"))
     order = np.argsort(hashes, kind="stable")
     same = hashes[order][1:] == hashes[order][:-1]
     again = order[np.concatenate((same, [False])) | np.concatenate(([False], same))] if len(order) else order
     again = again[positions[again] != SEEN_ELSEWHERE]
-    return pd.concat([known, by_document(docs, doc[again], positions[again])])
+    return pd.concat([known, to_documents(docs, doc[again], positions[again], buckets)])
 
 
 WINDOW = np.dtype([("high", "<u8"), ("low", "<u4")])
@@ -158,7 +174,7 @@ def windows(batches: Iterator[pa.RecordBatch], buckets: int, size: int) -> Itera
         for i, (text, found) in enumerate(zip(batch["text"], batch["found"])):
             hashes = word_hashes(text.as_py().split())
             n = len(hashes) - size + 1
-            at = np.frombuffer(b"".join(found.as_py()), "u4").astype("i8")
+            at = np.frombuffer(found.as_py(), "u4").astype("i8")
             edges = np.zeros(len(hashes) + 1, "i8")
             np.add.at(edges, np.maximum(at - (size - ANCHOR_WORDS), 0), 1)
             np.add.at(edges, at + 1, -1)
@@ -191,14 +207,13 @@ def after_first(hashes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return later
 
 
-def repeated_windows(group: pd.DataFrame) -> pd.DataFrame:
+def repeated_windows(group: pd.DataFrame, buckets: int) -> pd.DataFrame:
     """Starts of windows that a document with a smaller id holds."""
     settled = group["hashes"].str.len() == 0
-    docs, doc, _, starts = unpacked(group[settled], WINDOW)
-    known = by_document(docs, doc, starts)
+    known = to_documents(*entries(group[settled]), buckets)
     docs, doc, hashes, starts = unpacked(group[~settled], WINDOW)
     later = after_first(hashes, docs[doc, 1])
-    return pd.concat([known, by_document(docs, doc[later], starts[later])])
+    return pd.concat([known, to_documents(docs, doc[later], starts[later], buckets)])
 
 
 def without_repeats(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -209,7 +224,7 @@ def without_repeats(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
             words = text.as_py().split()
             kept = words
             if found.is_valid:
-                starts = np.frombuffer(b"".join(found.as_py()), "u4").astype("i8")
+                starts = np.frombuffer(found.as_py(), "u4").astype("i8")
                 edges = np.zeros(len(words) + size + 1, "i8")
                 np.add.at(edges, starts, 1)
                 np.add.at(edges, starts + size, -1)
@@ -236,35 +251,25 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 13) -> Da
     """
     if window_words < PERIOD + ANCHOR_WORDS - 1:
         raise ValueError(f"windows need at least {PERIOD + ANCHOR_WORDS - 1} words to share an anchor")
-    doc_id = F.col("doc_id").cast("bigint")
-    docs = documents.select(
-        doc_id.alias("doc_id"),
+    docs = documents.select(  # the same columns for both joins, so that texts are shuffled once
         F.xxhash64("doc_id", "text").alias("key"),
-        F.coalesce(doc_id, F.lit(-(2**63))).alias("rank"),
+        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("rank"),
         text_bytes().alias("text"),
     )
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
 
-    def positions_by_key(found: DataFrame) -> DataFrame:
-        return found.groupBy("key").agg(F.collect_list("positions").alias("found"))
+    def matched(hashed: DataFrame, match: Callable[[pd.DataFrame, int], pd.DataFrame]) -> DataFrame:
+        """The positions that `match` finds among equal hashes, by document."""
+        found = hashed.groupBy("bucket").applyInPandas(lambda group: match(group, buckets), PACKED)
+        return found.groupBy("bucket").applyInPandas(by_document, POSITIONS)
 
-    matched = (
-        docs.select("key", "rank", "text")
-        .mapInArrow(lambda batches: anchors(batches, buckets), PACKED)
-        .groupBy("bucket")
-        .applyInPandas(shared_anchors, POSITIONS)
-    )
-    repeated = (
-        docs.join(positions_by_key(matched), "key")
-        .select("key", "rank", "text", "found")
-        .mapInArrow(lambda batches: windows(batches, buckets, window_words), PACKED)
-        .groupBy("bucket")
-        .applyInPandas(repeated_windows, POSITIONS)
-    )
+    shared = matched(docs.mapInArrow(lambda batches: anchors(batches, buckets), PACKED), shared_anchors)
+    around = docs.join(shared, "key").mapInArrow(lambda batches: windows(batches, buckets, window_words), PACKED)
+    repeated = matched(around, repeated_windows)
     return (
-        docs.join(positions_by_key(repeated), "key", "left")
-        .select("doc_id", "text", "found")
+        docs.join(repeated, "key", "left")
+        .select(F.nullif("rank", F.lit(NO_ID)).alias("doc_id"), "text", "found")
         .mapInArrow(
             lambda batches: without_repeats(batches, window_words),
             "doc_id bigint, n_words bigint, n_removed bigint, kept binary",
