@@ -15,14 +15,15 @@ from clicktrail.schema import RAW_COLUMNS
 # One field: a run of characters other than comma and quote, or quoted
 # sections (which may hold commas), starting at the line start or after a
 # comma. The lookbehind lets empty fields match, so ",," yields three fields.
-_FIELD = r'(?<=^|,)(?:[^,"]|"[^"]*"|"[^"]*$)*'
+# No part gives back what it matched, so a field may be of any length.
+_FIELD = r'(?<=^|,)(?:[^,"]++|"[^"]*+(?:"|\z))*+'
 
 # A 32-bit integer literal: optional sign and ASCII digits only.
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 # A decimal number: optional sign, digits with an optional fraction, and an
 # optional exponent. No spaces, thousands separators, currency or words.
-_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Byte-order mark that may open a UTF-8 file.
 BOM = "﻿"

@@ -19,6 +19,7 @@ removed first when a run id is reused and written only after everything else.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -80,6 +81,12 @@ class RunLayout:
     def summary(self) -> str:
         return f"{self.root}/summary"
 
+    def relative(self, dataset: str, fmt: str) -> str:
+        """Where the run folder holds an output."""
+        own = {"cleaned_events": self.cleaned, "quarantine": self.quarantine}
+        path = own.get(dataset) or (self.aggregated(dataset) if fmt == "parquet" else self.report(dataset))
+        return path.removeprefix(f"{self.root}/")
+
 
 def run_folder(output_base: str, run_id: str) -> RunLayout:
     return RunLayout(f"{output_base.rstrip('/')}/run_{run_id}")
@@ -101,6 +108,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists and holds any data file, markers aside."""
+    fs, p = _hadoop_fs(spark, path)
+    if not fs.exists(p):
+        return False
+    found = fs.listFiles(p, True)
+    while found.hasNext():
+        if not found.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
 def remove_own_output(spark: SparkSession, path: str) -> None:
     """Delete an output this job writes under its own run folder (never a caller's path)."""
     fs, p = _hadoop_fs(spark, path)
@@ -130,6 +149,7 @@ def run_clickstream_etl(
     well-formed rows go on. `on_step` is called with each output's name once it
     is written. Any failure raises; the summary then does not exist.
     """
+    started = time.monotonic()
     layout = run_folder(output_base, run_id or new_run_id())
     step = on_step or (lambda _name: None)
     manifest: list[tuple[str, str, int | None]] = []
@@ -185,6 +205,14 @@ def run_clickstream_etl(
         F.current_timestamp().alias("finished_at"),
         F.lit(int(raw_obs.get["rows"])).alias("ingested_rows"),
         F.lit(int(dedup_obs.get["rows"])).alias("deduplicated_rows"),
+        F.lit(time.monotonic() - started).alias("elapsed_sec"),
+        F.array(*[
+            F.struct(
+                F.lit(dataset).alias("dataset"), F.lit(fmt).alias("format"),
+                F.lit(layout.relative(dataset, fmt)).alias("path"), F.lit(rows).cast("bigint").alias("row_count"),
+            )
+            for dataset, fmt, rows in manifest
+        ]).alias("outputs"),
         "*",
     )
     summary.coalesce(1).write.mode("overwrite").json(layout.summary)
@@ -213,7 +241,7 @@ def audit_run(spark: SparkSession, run_root: str) -> DataFrame:
     rows: list[tuple[str, str, bool, int | None, int | None]] = []
 
     def probe(dataset: str, fmt: str, path: str, read: Callable[[], DataFrame], columns: bool = True):
-        if not path_exists(spark, path):
+        if not has_data(spark, path):
             rows.append((dataset, fmt, False, None, None))
             return
         df = read()
@@ -243,6 +271,31 @@ def clickstream_etl_run_quarantine(spark: SparkSession, base_dir: str) -> DataFr
     )
 
 
+SAVED_OUTPUTS = (
+    "elapsed_sec double, outputs array<struct<dataset: string, format: string, path: string, row_count: bigint>>"
+)
+
+
+def saved_outputs(spark: SparkSession, run_root: str) -> DataFrame:
+    """The outputs that a finished run's summary lists, with the run's duration."""
+    summary = spark.read.schema(SAVED_OUTPUTS).json(RunLayout(run_root.rstrip("/")).summary)
+    return summary.select("elapsed_sec", F.inline("outputs")).select(
+        "dataset", "format", "path", "row_count", "elapsed_sec"
+    )
+
+
+def run_over_folder(spark: SparkSession, folder: str, output_base: str) -> DataFrame:
+    """Run the batch job on a folder of CSV files, without and with the quarantine; list what the summaries say."""
+    results = []
+    for quarantine in (False, True):
+        run_id = new_run_id()
+        lines = landed.read_landed_files(spark, folder)
+        run_clickstream_etl(spark, lines, output_base, run_id=run_id, quarantine=quarantine)
+        saved = saved_outputs(spark, run_folder(output_base, run_id).root)
+        results.append(saved.select(F.lit(quarantine).alias("quarantine"), "*"))
+    return results[0].unionByName(results[1])
+
+
 def output_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish a run over the landed lines, then audit its run folder."""
     base = fresh_path(spark, "runs")

@@ -66,8 +66,7 @@ def merge_feed_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
     Per key (user after filling, session, timestamp text) the stored row is
     that of the latest passing message by (arrived_at, feed_offset). A key's
     timestamp fixes its event_date, so only the day partitions the batch
-    touches are read (a semi-join on the partition column, which prunes the
-    scan) and rewritten. Dynamic partition overwrite replaces those partitions
+    touches are read and rewritten; their dates, a few per batch, prune the scan. Dynamic partition overwrite replaces those partitions
     only when the job commits, after every read has finished, so the table
     can be its own input.
     """
@@ -75,16 +74,18 @@ def merge_feed_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
     incoming = latest_per_key(clean_messages(batch), key, by)
     merged = incoming
     if path_exists(spark, table):
-        touched = incoming.select("event_date").distinct()
+        dates = clean_messages(batch).select(F.col("event_date").cast("string")).distinct().collect()
+        touched = [F.lit(row[0]).cast("date") for row in dates]
         stored = (
             spark.read.schema(FEED_CLEAN_SCHEMA)
             .parquet(table)
-            .join(touched, "event_date", "left_semi")
+            .filter(F.col("event_date").isin(touched) if touched else F.lit(False))
             .select(*FEED_COLUMNS)
         )
         merged = latest_per_key(stored.unionByName(incoming), key, by)
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "event_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
         .parquet(table)

@@ -39,9 +39,14 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
+# Landing date given to files whose path names none.
+UNDATED = "1970-01-01"
+
+
 def _overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", by[0])  # a file or a few per date, not one from every task
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .parquet(path)
@@ -54,7 +59,7 @@ def _raw_store_schema(partition: T.StructField) -> T.StructType:
 
 
 DAILY_RAW_SCHEMA = _raw_store_schema(T.StructField("landing_date", T.DateType()))
-INGEST_RAW_SCHEMA = _raw_store_schema(T.StructField("file_key", T.StringType()))
+INGEST_RAW_SCHEMA = _raw_store_schema(T.StructField("load", T.IntegerType()))
 
 
 def _with_raw_date(raw: DataFrame) -> DataFrame:
@@ -136,11 +141,12 @@ def backfill_daily_by_landing_date(spark: SparkSession, lines: DataFrame, root:
     """Load landed files one landing date at a time, in date order; return the daily table.
 
     The lines are first staged partitioned by landing date, so each step reads
-    only its own files. After each step the daily table holds, for every date
+    only its own files. Files whose path names no date are loaded first, together. After each step the daily table holds, for every date
     touched so far, the daily activity of all lines landed so far.
     """
     store = DailyStore(root.rstrip("/"))
-    staged = lines.withColumn("landing_date", landed.landing_date("file_name"))
+    landing_date = F.coalesce(landed.landing_date("file_name"), F.lit(UNDATED).cast("date"))
+    staged = lines.withColumn("landing_date", landing_date)
     staged.write.mode("overwrite").partitionBy("landing_date").parquet(store.landed)
     landed_schema = T.StructType(list(LINES_SCHEMA.fields) + [T.StructField("landing_date", T.DateType())])
     for day in _dates(spark.read.schema(landed_schema).parquet(store.landed), "landing_date"):
@@ -184,9 +190,7 @@ class IngestStore:
         return f"{self.root}/ledger"
 
 
-def _file_key(col: str) -> F.Column:
-    """Short, path-safe partition value naming one landed file."""
-    return F.concat(F.lit("f"), F.hex(F.xxhash64(col))).alias("file_key")
+LEDGER_SCHEMA = "file_name string, load int, loaded_at timestamp"
 
 
 def ingest_new_files(
@@ -198,43 +202,35 @@ def ingest_new_files(
     """Load every landed file that no earlier run finished; return how many were loaded.
 
     The ledger of finished files is appended last, so a run that stops midway
-    leaves its files unrecorded and the next run loads them again, replacing
-    the raw partitions they wrote (keyed by date and file). A run with no new
-    files writes nothing.
+    leaves its files unrecorded and the next run loads them again under the same
+    load number, replacing the raw partitions they wrote (keyed by date and load).
+    A run with no new files writes nothing. File names stay in tables.
     """
     store = IngestStore(root.rstrip("/"))
     step = on_step or (lambda _name: None)
-    fresh = landed_lines
+    fresh, load = landed_lines, 0
     if path_exists(spark, store.ledger):
-        done = spark.read.schema("file_name string, loaded_at timestamp").parquet(store.ledger).select(
-            "file_name"
-        )
-        fresh = landed_lines.join(done, "file_name", "left_anti")
-    new_files = [r.file_name for r in fresh.select("file_name").distinct().collect()]
-    if not new_files:
+        done = spark.read.schema(LEDGER_SCHEMA).parquet(store.ledger)
+        load = 1 + done.agg(F.max("load")).first()[0]
+        fresh = landed_lines.join(done.select("file_name"), "file_name", "left_anti")
+    new_files = fresh.select("file_name").distinct()
+    loaded = new_files.count()
+    if not loaded:
         return 0
     parsed = landed.parse_lines(fresh)
     raw = _with_raw_date(parsed).select(
-        *RAW_COLUMNS, "raw_date", _file_key("file_name")
+        *RAW_COLUMNS, "raw_date", F.lit(load).alias("load")
     )
-    _overwrite_partitions(raw, store.raw, ["raw_date", "file_key"])
+    _overwrite_partitions(raw, store.raw, ["raw_date", "load"])
     step("raw")
-    keys = (
-        spark.createDataFrame([(f,) for f in new_files], "file_name string")
-        .select(_file_key("file_name"))
-    )
-    touched = _dates(
-        spark.read.schema(INGEST_RAW_SCHEMA).parquet(store.raw).join(keys, "file_key", "left_semi"),
-        "raw_date",
-    )
+    stored = spark.read.schema(INGEST_RAW_SCHEMA).parquet(store.raw)
+    touched = _dates(stored.filter(F.col("load") == load), "raw_date")
     _refresh_days(spark, store.raw, INGEST_RAW_SCHEMA, touched, store.cleaned, clean.clean_events)
     step("cleaned")
-    ledger = spark.createDataFrame([(f,) for f in new_files], "file_name string").withColumn(
-        "loaded_at", F.current_timestamp()
-    )
+    ledger = new_files.select("file_name", F.lit(load).alias("load"), F.current_timestamp().alias("loaded_at"))
     ledger.write.mode("append").parquet(store.ledger)
     step("ledger")
-    return len(new_files)
+    return loaded
 
 
 def read_cleaned(spark: SparkSession, path: str) -> DataFrame:

@@ -59,9 +59,9 @@ def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 MALFORMED_SPLIT_SQL = _WITH_PARSED + """
-SELECT file_name, count(*) AS data_lines, count(*) FILTER (WHERE NOT malformed) AS good_lines,
+SELECT file_name, count(malformed) AS data_lines, count(*) FILTER (WHERE NOT malformed) AS good_lines,
        count(*) FILTER (WHERE malformed) AS malformed_lines
-FROM parsed GROUP BY file_name
+FROM (SELECT DISTINCT file_name FROM click_lines) LEFT JOIN parsed USING (file_name) GROUP BY file_name
 """
 
 
@@ -122,10 +122,10 @@ LATE_ROWS_BY_FILE_SQL = _WITH_PARSED + """
       AS landing_date,
     CASE WHEN regexp_full_match("timestamp",
       '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-      THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') END AS ts
-  FROM parsed
+      THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') END AS ts, malformed
+  FROM (SELECT DISTINCT file_name FROM click_lines) LEFT JOIN parsed USING (file_name)
 )
-SELECT file_name, landing_date, count(*) AS rows, count(ts) AS timed,
+SELECT file_name, landing_date, count(malformed) AS rows, count(ts) AS timed,
        count(*) FILTER (WHERE ts IS NOT NULL AND landing_date - CAST(ts AS DATE) > 2) AS late,
        min(ts) AS oldest_event
 FROM e GROUP BY file_name, landing_date

@@ -40,6 +40,7 @@ def write_partitioned_events(cleaned: DataFrame, path: str) -> None:
     (
         cleaned.hint("rebalance", "event_date")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("event_date")
         .parquet(path)
     )

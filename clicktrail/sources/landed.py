@@ -8,7 +8,7 @@ fit in one. Per-file reports are grouped aggregates keyed by file_name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.functions.csvline import BOM, parse_csv_fields, split_csv_line
@@ -17,10 +17,13 @@ from clicktrail.schema import CSV_HEADER, RAW_COLUMNS
 
 
 def is_data_line(line_no: Column | None = None, line: Column | None = None) -> Column:
-    """Everything but line 1 and empty lines."""
+    """Everything but line 1 and empty lines.
+
+    Lines read without their header have no line number.
+    """
     n = F.col("line_no") if line_no is None else line_no
     t = F.col("line") if line is None else line
-    return (n > 1) & (t != "")
+    return (n.isNull() | (n > 1)) & (t != "")
 
 
 def landing_date(file_name: Column | str = "file_name") -> Column:
@@ -54,15 +57,12 @@ def csv_scan(lines: DataFrame) -> DataFrame:
 
 
 def malformed_split(lines: DataFrame) -> DataFrame:
-    """Per file: data lines, well-formed lines and malformed lines."""
-    return (
-        parse_lines(lines)
-        .groupBy("file_name")
-        .agg(
-            F.count(F.lit(1)).alias("data_lines"),
-            F.count_if(~F.col("_malformed")).alias("good_lines"),
-            F.count_if(F.col("_malformed")).alias("malformed_lines"),
-        )
+    """Per file: data lines, well-formed lines and malformed lines; 0 for a file without data lines."""
+    data, malformed = is_data_line(), parse_csv_fields(split_csv_line("line"))["_malformed"]
+    return lines.groupBy("file_name").agg(
+        F.count_if(data).alias("data_lines"),
+        F.count_if(data & ~malformed).alias("good_lines"),
+        F.count_if(data & malformed).alias("malformed_lines"),
     )
 
 
@@ -98,17 +98,38 @@ def late_rows_by_file(lines: DataFrame, late_after_days: int = 2) -> DataFrame:
     """Per file: scanned rows, rows with a valid time, and rows from well before landing.
 
     A row is late when its event date lies more than `late_after_days` days
-    before the landing date named in the file's path.
+    before the landing date named in the file's path. A file without data lines
+    has 0 of each.
     """
-    parsed = parse_lines(lines).select(
-        "file_name", parse_event_time("timestamp").alias("ts")
-    ).withColumn("landing_date", landing_date("file_name"))
+    data, fields = is_data_line(), parse_csv_fields(split_csv_line("line"))
+    parsed = lines.select(
+        "file_name",
+        landing_date("file_name").alias("landing_date"),
+        data.alias("data"),
+        F.when(data, parse_event_time(fields["timestamp"])).alias("ts"),
+    )
     late = F.col("ts").isNotNull() & (
         F.date_diff(F.col("landing_date"), F.to_date("ts")) > late_after_days
     )
     return parsed.groupBy("file_name", "landing_date").agg(
-        F.count(F.lit(1)).alias("rows"),
+        F.count_if("data").alias("rows"),
         F.count("ts").alias("timed"),
         F.count_if(late).alias("late"),
         F.min("ts").alias("oldest_event"),
     )
+
+
+def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CSV file below a folder as line records; each file's first line is its header and left out.
+
+    Lines are read as single fields, by a separator that text does not hold, so that their
+    text stays as it is. Line numbers are not known. A missing folder raises.
+    """
+    lines = (
+        spark.read.schema("line string")
+        .options(header="true", sep="\u0001\u0002\u0001", quote="", encoding="UTF-8", recursiveFileLookup="true")
+        .csv(folder)
+    )
+    return lines.select(
+        F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("int").alias("line_no"), "line"
+    )

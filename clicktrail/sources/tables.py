@@ -34,6 +34,11 @@ def click_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(table_path(base_dir, "click_events"))
 
 
+def click_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed raw click rows of sessions that last for days, with the columns of click_events."""
+    return spark.read.schema(RAW_SCHEMA).parquet(table_path(base_dir, "click_journeys"))
+
+
 def click_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed CSV files as (file_name, line_no, line) records."""
     return spark.read.schema(LINES_SCHEMA).parquet(table_path(base_dir, "click_lines"))

@@ -1,29 +1,26 @@
 """The streaming feed job: clean messages continuously and keep the reports current.
 
-One Structured Streaming query reads the feed (a folder of Parquet files in
-arrival order; a message bus in production) and keeps, in the state store, one
-record per event key (user_id, session_id, timestamp as stored): its earliest
-delivery by (arrived_at, feed_offset) and the last offset and arrival seen.
-That is a plain streaming aggregation, so repeats are recognised however far
-apart they arrive, state survives restarts in the checkpoint, and no Python
-runs per row.
-
-Each micro-batch hands the keys it touched to a `foreachBatch` sink. The feed
-arrives in offset order, so a survivor is new exactly when its offset lies
-above the high-water mark of the earlier batches. The sink:
-
-1. cleans the new survivors (fill, filter, parse, bands) and appends them to
-   the event table, partitioned by event_date;
-2. writes survivors that arrived after their day closed to a late side table;
-3. writes this batch's per-(user, region) totals as a delta;
-4. closes the days and event hours whose closing time the arrival high-water
-   mark has passed, and writes their rows from the event table (one day
-   partition each);
-5. records the high-water marks for this batch, last.
-
-Every write replaces the partitions named by the batch id (dynamic partition
-overwrite), so a batch replayed after a failure rewrites its own output
-instead of adding to it: each message's effect lands exactly once.
+One Structured Streaming query reads the feed (a folder of Parquet files here, a
+message bus in production). Of all messages that share an event key (user_id,
+session_id, timestamp as stored) the one that arrived first survives, in whatever
+order and however far apart they are delivered. A key's timestamp fixes its day,
+so the survivors, as they came, are a table partitioned by day, and each
+micro-batch is merged into the days it touches. No streaming state grows with the
+feed.
+
+The `foreachBatch` sink
+
+1. reduces the batch to one message per key and merges it with the stored
+   survivors of its days;
+2. replaces those days in the survivor table and in every table made from it:
+   cleaned events, late events and daily user totals;
+3. adds the user totals of all days up, one row per user and region;
+4. writes the daily and hourly rows whose closing time the arrivals have passed;
+5. records how far the arrivals are and which days are still open, last.
+
+Merging a message twice changes nothing, so a batch replayed after a failure has
+no further effect. Merged days are written aside in full before they replace the
+stored ones; a replay takes them from there, even if the failure struck in between.
 """
 
 from __future__ import annotations
@@ -32,27 +29,44 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from clicktrail.functions.time import parse_event_time
 from clicktrail.operators.clean import clean_rows
 from clicktrail.plans.etl import path_exists, remove_own_output
 from clicktrail.plans.feed import FEED_CLEAN_SCHEMA, FEED_COLUMNS
-from clicktrail.schema import EVENT_KEY, RAW_COLUMNS
+from clicktrail.schema import EVENT_KEY
 from clicktrail.sources.tables import FEED_SCHEMA
 
 # A day closes this long after its midnight (UTC); an event hour this long after its start.
 DAY_CLOSES_AFTER = dt.timedelta(days=2)
 HOUR_CLOSES_AFTER = dt.timedelta(hours=3)
 
+MESSAGE_COLUMNS = FEED_SCHEMA.fieldNames()
+SURVIVOR_SCHEMA = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FEED_SCHEMA) + ", event_date date"
+DAILY_SCHEMA = "event_date date, daily_events bigint, daily_users bigint, daily_revenue double"
+REGION_HOUR_SCHEMA = (
+    "region string, event_date date, event_hour int, total_events bigint, unique_users bigint, total_revenue double"
+)
+USER_TOTAL_SCHEMA = (
+    "user_id string, region string, total_sessions bigint, total_time bigint, total_spent double,"
+    " last_event timestamp_ntz"
+)
+PROGRESS_SCHEMA = "batch_id bigint, arrived timestamp, open_days array<string>, slot bigint"
+
+
 @dataclass(frozen=True)
 class FeedOutputs:
-    """Folders of the job's tables, state and progress under one root."""
+    """Folders of the job's tables and progress under one root."""
 
     root: str
 
+    @property
+    def survivors(self) -> str:
+        return f"{self.root}/survivors"
+
     @property
     def events(self) -> str:
         return f"{self.root}/events"
@@ -70,8 +84,12 @@ class FeedOutputs:
         return f"{self.root}/region_hour_counts"
 
     @property
-    def user_deltas(self) -> str:
-        return f"{self.root}/user_total_deltas"
+    def user_days(self) -> str:
+        return f"{self.root}/user_totals_by_day"
+
+    @property
+    def user_totals(self) -> str:
+        return f"{self.root}/user_totals"
 
     @property
     def progress(self) -> str:
@@ -103,173 +121,142 @@ def hour_closes_at(date_col: Column, hour_col: Column) -> Column:
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Per event key: the earliest delivery, and the last offset and arrival seen."""
-    payload = [c for c in FEED_SCHEMA.fieldNames() if c not in EVENT_KEY and c not in ("arrived_at", "feed_offset")]
+    """Per event key the message that arrived first, with the day its timestamp names (NULL if none)."""
+    payload = [c for c in MESSAGE_COLUMNS if c not in EVENT_KEY and c not in ("arrived_at", "feed_offset")]
     first = F.min(F.struct("arrived_at", "feed_offset", *payload)).alias("first")
-    return messages.groupBy(*EVENT_KEY).agg(
-        first,
-        F.max("feed_offset").alias("last_offset"),
-        F.max("arrived_at").alias("last_arrival"),
+    firsts = messages.groupBy(*EVENT_KEY).agg(first)
+    return firsts.select(
+        *[F.col(c) if c in EVENT_KEY else F.col(f"first.{c}").alias(c) for c in MESSAGE_COLUMNS],
+        F.to_date(parse_event_time("timestamp")).alias("event_date"),
     )
 
 
-def _overwrite(df: DataFrame, path: str, by: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-PROGRESS_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("offset_mark", T.LongType()),
-        T.StructField("arrival_mark", T.TimestampType()),
-        T.StructField("open_days", T.ArrayType(T.DateType())),
-    ]
-)
+def _of_days(df: DataFrame, days: list[str]) -> DataFrame:
+    """Rows of some days, read from their partitions alone. Days are ISO text: any year from 0000 to 9999."""
+    return df.filter(F.col("event_date").isin([F.lit(day).cast("date") for day in days]) if days else F.lit(False))
+
 
+def _replace_days(df: DataFrame, path: str, days: list[str]) -> None:
+    """Make `df` the table's content for `days`, which may leave some of them without rows."""
+    if not days:
+        return
+    spark = df.sparkSession
+    (
+        df.hint("rebalance", "event_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date")
+        .parquet(path)
+    )
+    written = {row[0] for row in df.select(F.col("event_date").cast("string")).distinct().collect()}
+    for day in set(days) - written:
+        remove_own_output(spark, f"{path}/event_date={day}")
 
-def _marks_before(
-    spark: SparkSession, out: FeedOutputs, batch_id: int
-) -> tuple[int, dt.datetime | None, list[dt.date]]:
-    """High-water marks and still-open days left by the latest batch before `batch_id`.
 
-    One small row per batch: the days whose windows have not closed yet are
-    bounded by the lateness allowance (plus stray future dates), not by the
-    size of the event table.
-    """
-    if not path_exists(spark, out.progress):
-        return -1, None, []
-    previous = f"{out.progress}/batch_id={batch_id - 1}"
-    if path_exists(spark, previous):
-        # Micro-batch ids are consecutive, so the record of the batch before is one file.
-        marks = spark.read.schema(T.StructType(PROGRESS_SCHEMA.fields[1:])).parquet(previous)
-    else:
-        marks = (
-            spark.read.schema(PROGRESS_SCHEMA).parquet(out.progress)
-            .filter(F.col("batch_id") < batch_id)
-            .orderBy(F.desc("batch_id"))
-        )
-    row = marks.first()
+def _progress(spark: SparkSession, out: FeedOutputs) -> tuple[dt.datetime | None, list[str]]:
+    """The latest arrival seen (UTC) and the days still open, as the last finished batch left them."""
+    row = _read(spark, out.progress, PROGRESS_SCHEMA).withColumn("arrived", F.unix_micros("arrived")).orderBy(
+        F.desc("batch_id")
+    ).first()
     if row is None:
-        return -1, None, []
-    return row.offset_mark, row.arrival_mark, list(row.open_days or [])
+        return None, []
+    return _instant(row.arrived), list(row.open_days)
 
 
-def _as_utc(t: dt.datetime | None) -> dt.datetime | None:
-    if t is None:
-        return None
-    return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t.astimezone(dt.timezone.utc)
+def _instant(micros: int | None) -> dt.datetime | None:
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return None if micros is None else epoch + dt.timedelta(microseconds=micros)
 
 
 def read_events(spark: SparkSession, out: FeedOutputs) -> DataFrame:
     """The cleaned event table: 15 clean columns plus the surviving message's offset and arrival."""
-    if not path_exists(spark, out.events):
-        return spark.createDataFrame([], FEED_CLEAN_SCHEMA)
-    return spark.read.schema(FEED_CLEAN_SCHEMA).parquet(out.events).select(*FEED_COLUMNS)
-
+    return _read(spark, out.events, FEED_CLEAN_SCHEMA).select(*FEED_COLUMNS)
 
-def close_days(spark: SparkSession, out: FeedOutputs, days: list[dt.date]) -> None:
-    """Write the daily rows of closed days from their event partitions (on-time events only)."""
-    if not days:
-        return
-    events = read_events(spark, out).filter(F.col("event_date").isin(days))
-    on_time = events.filter(F.col("arrived_at") < day_closes_at(F.col("event_date")))
-    daily = on_time.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("daily_events"),
-        F.count_distinct("user_id").alias("daily_users"),
-        F.sum("price").alias("daily_revenue"),
-    )
-    _overwrite(daily, out.daily, ["event_date"])
 
+def write_closed(spark: SparkSession, out: FeedOutputs, days: list[str], upto: dt.datetime | None) -> list[str]:
+    """Write daily and hourly rows of `days` that closed by `upto` (None: all); return the days still open.
 
-def close_hours(spark: SparkSession, out: FeedOutputs, days: list[dt.date], after, upto) -> None:
-    """Write region-hour rows of event hours closing in (after, upto] (on-time events only)."""
-    if not days:
-        return
+    Only events that arrived before the day or hour closed are counted.
+    """
+    last_closed = "9999-12-31" if upto is None else (upto - DAY_CLOSES_AFTER).date().isoformat()
+    closed = [day for day in days if day <= last_closed]
+    events = _of_days(read_events(spark, out), days)
+    counts = [F.count(F.lit(1)), F.count_distinct("user_id"), F.sum("price")]
+    on_time = _of_days(events, closed).filter(F.col("arrived_at") < day_closes_at(F.col("event_date")))
+    names = ("daily_events", "daily_users", "daily_revenue")
+    _replace_days(on_time.groupBy("event_date").agg(*map(Column.alias, counts, names)), out.daily, closed)
     close = hour_closes_at(F.col("event_date"), F.col("event_hour"))
-    window = close <= F.lit(upto) if upto is not None else F.lit(True)
-    if after is not None:
-        window = window & (close > F.lit(after))
-    events = read_events(spark, out).filter(F.col("event_date").isin(days)).filter(window)
-    counted = events.filter(F.col("arrived_at") < close)
-    rows = counted.groupBy("region", "event_date", "event_hour").agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.sum("price").alias("total_revenue"),
-    )
-    _overwrite(rows, out.region_hours, ["event_date", "event_hour"])
-
-
-def _window_end(day: dt.date, after: dt.timedelta) -> dt.datetime:
-    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc) + after
-
-
-def _closing_between(days: list[dt.date], after: dt.datetime | None, upto: dt.datetime, span: dt.timedelta, lead: dt.timedelta):
-    """Days having a window that closes in (after, upto]."""
-    picked = []
-    for d in days:
-        start = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
-        first_close, last_close = start + lead, start + span
-        if first_close <= upto and (after is None or last_close > after):
-            picked.append(d)
-    return picked
+    counted = events.filter((F.col("arrived_at") < close) & (F.lit(True) if upto is None else close <= F.lit(upto)))
+    names = ("total_events", "unique_users", "total_revenue")
+    hours = counted.groupBy("region", "event_date", "event_hour").agg(*map(Column.alias, counts, names))
+    _replace_days(hours, out.region_hours, days)
+    return [day for day in days if day > last_closed]
 
 
 def apply_batch(
     spark: SparkSession,
     out: FeedOutputs,
-    touched: DataFrame,
+    messages: DataFrame,
     batch_id: int,
     on_step: Callable[[int, str], None] | None = None,
 ) -> None:
     """The sink of one micro-batch: see the module description for the steps."""
     step = on_step or (lambda _b, _s: None)
-    offset_mark, arrival_mark, open_days = _marks_before(spark, out, batch_id)
-    arrival_mark = _as_utc(arrival_mark)
-    # The batch is read several times: stage it once (replaced on replay), so the
-    # stateful step runs once and later steps read plain files.
+    arrived_before, open_days = _progress(spark, out)
     staged = f"{out.batches}/batch_id={batch_id}"
-    touched.write.mode("overwrite").parquet(staged)
-    touched = spark.read.parquet(staged)
-    new = touched.filter(F.col("first.feed_offset") > offset_mark).select(
-        *[F.col(c) if c in EVENT_KEY else F.col(f"first.{c}").alias(c) for c in FEED_SCHEMA.fieldNames()]
-    )
-    cleaned = clean_rows(new.select(*RAW_COLUMNS, "feed_offset", "arrived_at")).withColumn(
-        "feed_batch", F.lit(batch_id)
+    if not path_exists(spark, f"{staged}/merged/_SUCCESS"):
+        first_deliveries(messages).write.mode("overwrite").parquet(f"{staged}/new")
+        new = spark.read.schema(SURVIVOR_SCHEMA).parquet(f"{staged}/new")
+        stored = _of_days(_read(spark, out.survivors, SURVIVOR_SCHEMA), _days(new))
+        first_deliveries(stored.unionByName(new)).write.mode("overwrite").parquet(f"{staged}/merged")
+    merged = spark.read.schema(SURVIVOR_SCHEMA).parquet(f"{staged}/merged")
+    days = _days(merged)
+    _replace_days(merged.filter("event_date IS NOT NULL"), out.survivors, days)
+    cleaned = clean_rows(merged.select(*MESSAGE_COLUMNS)).select(*FEED_COLUMNS)
+    _replace_days(cleaned, out.events, days)
+    step(batch_id, "events")
+    events = _of_days(read_events(spark, out), days)
+    _replace_days(events.filter(F.col("arrived_at") >= day_closes_at(F.col("event_date"))), out.late, days)
+    totals = [
+        F.sum("total_sessions").alias("total_sessions"),
+        F.sum("total_time").alias("total_time"),
+        F.sum("total_spent").alias("total_spent"),
+        F.max("last_event").alias("last_event"),
+    ]
+    single = events.select(
+        "user_id", "region", "event_date", F.lit(1).alias("total_sessions"),
+        F.col("duration_sec").alias("total_time"), F.col("price").alias("total_spent"),
+        F.col("event_timestamp").alias("last_event"),
     )
-    seen_days = Observation(f"days_{batch_id}")
-    _overwrite(
-        cleaned.observe(seen_days, F.collect_set("event_date").alias("days")),
-        out.events,
-        ["event_date", "feed_batch"],
+    _replace_days(single.groupBy("user_id", "region", "event_date").agg(*totals), out.user_days, days)
+    by_day = _read(spark, out.user_days, f"{USER_TOTAL_SCHEMA}, event_date date")
+    by_day.groupBy("user_id", "region").agg(*totals).write.mode("overwrite").parquet(out.user_totals)
+    latest = _instant(merged.agg(F.unix_micros(F.max("arrived_at"))).first()[0])
+    arrived = max([t for t in (arrived_before, latest) if t is not None], default=None)
+    still_open = sorted({*open_days, *days})
+    if arrived is not None:
+        still_open = write_closed(spark, out, still_open, arrived)
+    # Two records take turns, so one is whole whenever the job stops.
+    progress = spark.createDataFrame([(batch_id, arrived, still_open, batch_id % 2)], PROGRESS_SCHEMA)
+    progress.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("slot").parquet(
+        out.progress
     )
-    step(batch_id, "events")
-    late = cleaned.filter(F.col("arrived_at") >= day_closes_at(F.col("event_date")))
-    _overwrite(late, out.late, ["event_date", "feed_batch"])
-    deltas = cleaned.groupBy("user_id", "region").agg(
-        F.count(F.lit(1)).alias("total_sessions"),
-        F.sum("duration_sec").cast("long").alias("total_time"),
-        F.sum("price").alias("total_spent"),
-        F.max("event_timestamp").alias("last_event"),
-    ).withColumn("feed_batch", F.lit(batch_id))
-    _overwrite(deltas, out.user_deltas, ["feed_batch"])
-    marks = touched.agg(F.max("last_offset").alias("o"), F.max("last_arrival").alias("a")).first()
-    new_offset = max(offset_mark, marks.o if marks.o is not None else -1)
-    seen = [t for t in (arrival_mark, _as_utc(marks.a)) if t is not None]
-    new_arrival = max(seen) if seen else None
-    days = sorted(set(open_days) | set((seen_days.get or {}).get("days") or []))
-    if new_arrival is not None:
-        closing = _closing_between(days, arrival_mark, new_arrival, DAY_CLOSES_AFTER, DAY_CLOSES_AFTER)
-        close_days(spark, out, closing)
-        hour_days = _closing_between(days, arrival_mark, new_arrival, dt.timedelta(hours=26), HOUR_CLOSES_AFTER)
-        close_hours(spark, out, hour_days, arrival_mark, new_arrival)
-    still_open = [d for d in days if new_arrival is None or _window_end(d, DAY_CLOSES_AFTER) > new_arrival]
-    progress = spark.createDataFrame([(batch_id, new_offset, new_arrival, still_open)], PROGRESS_SCHEMA)
-    _overwrite(progress, out.progress, ["batch_id"])
-    # The staged copy served this batch only; a replay stages it again.
-    remove_own_output(spark, staged)
+    remove_own_output(spark, staged)  # a replay from here on stages the batch again
     step(batch_id, "done")
 
 
+def _days(survivors: DataFrame) -> list[str]:
+    """The days that a batch touches, as ISO text."""
+    days = survivors.select(F.col("event_date").cast("string")).distinct().collect()
+    return sorted(row[0] for row in days if row[0] is not None)
+
+
 def start_feed_job(
     spark: SparkSession,
     source_dir: str,
@@ -286,8 +273,7 @@ def start_feed_job(
         .parquet(source_dir)
     )
     writer = (
-        first_deliveries(messages)
-        .writeStream.outputMode("update")
+        messages.writeStream
         .option("checkpointLocation", out.checkpoint)
         .foreachBatch(lambda df, batch_id: apply_batch(spark, out, df, batch_id, on_step))
     )
@@ -307,54 +293,8 @@ def run_feed_job(spark: SparkSession, source_dir: str, root: str, **kwargs) -> F
 
 def close_remaining(spark: SparkSession, out: FeedOutputs) -> None:
     """At the end of a finite feed, close every day and hour that is still open."""
-    if not path_exists(spark, out.progress):
-        return
-    _offset, mark, days = _marks_before(spark, out, 1 << 62)
-    mark = _as_utc(mark)
-    far = dt.datetime.max.replace(tzinfo=dt.timezone.utc)
-    close_days(spark, out, _closing_between(days, mark, far, DAY_CLOSES_AFTER, DAY_CLOSES_AFTER))
-    close_hours(
-        spark, out, _closing_between(days, mark, far, dt.timedelta(hours=26), HOUR_CLOSES_AFTER), mark, None
-    )
-
-
-DAILY_SCHEMA = T.StructType(
-    [
-        T.StructField("event_date", T.DateType()),
-        T.StructField("daily_events", T.LongType()),
-        T.StructField("daily_users", T.LongType()),
-        T.StructField("daily_revenue", T.DoubleType()),
-    ]
-)
-
-REGION_HOUR_SCHEMA = T.StructType(
-    [
-        T.StructField("region", T.StringType()),
-        T.StructField("event_date", T.DateType()),
-        T.StructField("event_hour", T.IntegerType()),
-        T.StructField("total_events", T.LongType()),
-        T.StructField("unique_users", T.LongType()),
-        T.StructField("total_revenue", T.DoubleType()),
-    ]
-)
-
-USER_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.StringType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("total_sessions", T.LongType()),
-        T.StructField("total_time", T.LongType()),
-        T.StructField("total_spent", T.DoubleType()),
-        T.StructField("last_event", T.TimestampNTZType()),
-        T.StructField("feed_batch", T.LongType()),
-    ]
-)
-
-
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    _, open_days = _progress(spark, out)
+    write_closed(spark, out, open_days, None)
 
 
 def read_daily(spark: SparkSession, out: FeedOutputs) -> DataFrame:
@@ -368,8 +308,7 @@ def read_region_hours(spark: SparkSession, out: FeedOutputs) -> DataFrame:
 def read_late_counts(spark: SparkSession, out: FeedOutputs) -> DataFrame:
     """Per event date: surviving events that counted and those that came too late."""
     totals = read_events(spark, out).groupBy("event_date").agg(F.count(F.lit(1)).alias("events"))
-    late_schema = T.StructType(list(FEED_CLEAN_SCHEMA.fields) + [T.StructField("feed_batch", T.LongType())])
-    late = _read(spark, out.late, late_schema).groupBy("event_date").agg(
+    late = _read(spark, out.late, FEED_CLEAN_SCHEMA).groupBy("event_date").agg(
         F.count(F.lit(1)).alias("late_events")
     )
     joined = totals.join(late, "event_date", "left").fillna(0, ["late_events"])
@@ -381,10 +320,5 @@ def read_late_counts(spark: SparkSession, out: FeedOutputs) -> DataFrame:
 
 
 def read_user_totals(spark: SparkSession, out: FeedOutputs) -> DataFrame:
-    """Current totals per (user, region): the sum of all batch deltas so far."""
-    return _read(spark, out.user_deltas, USER_DELTA_SCHEMA).groupBy("user_id", "region").agg(
-        F.sum("total_sessions").cast("long").alias("total_sessions"),
-        F.sum("total_time").cast("long").alias("total_time"),
-        F.sum("total_spent").alias("total_spent"),
-        F.max("last_event").alias("last_event"),
-    )
+    """Current totals, one row per (user, region)."""
+    return _read(spark, out.user_totals, USER_TOTAL_SCHEMA)
