@@ -135,8 +135,7 @@ def scored(documents: DataFrame, model: RuleEnsemble) -> DataFrame:
     NULL texts are scored as empty. Repeated rows are scored each.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    measured = documents.select(F.struct("*").alias("document"), F.struct(
-        *[value.alias(name) for name, value in statistics(text).items()]
-    ).alias("measured"))
-    values = {name: F.col(f"measured.{name}") for name in statistics(text)}
-    return measured.select("document", model.score(values).alias("score"))
+    measured = F.struct(*[value.alias(name) for name, value in statistics(text).items()])
+    # As the argument of a function the statistics are computed once, not once in every rule.
+    score = F.transform(F.array(measured), lambda m: model.score({name: m[name] for name in statistics(text)}))
+    return documents.select(F.struct("*").alias("document"), score[0].alias("score"))
