@@ -27,7 +27,8 @@ L1_PENALTY = 0.002
 
 def statistics(text: Column) -> dict[str, Column]:
     """What a text looks like, each a number between 0 and about 1 or a small average; 0 for an empty text."""
-    letters = F.greatest(F.regexp_count(text, F.lit("\\p{L}")), F.lit(1))
+    # Texts are mostly letters, so counting everything else takes far fewer matches.
+    letters = F.greatest(F.char_length(text) - F.regexp_count(text, F.lit("\\P{L}")), F.lit(1))
     spaces = F.regexp_count(text, F.lit("\\s+"))
     tokens = F.greatest(spaces, F.lit(1))
     length = F.greatest(F.char_length(text), F.lit(1))
