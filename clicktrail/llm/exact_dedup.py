@@ -61,6 +61,24 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def without_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns unchanged."""
-    dropped = exact_duplicates(documents).filter(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return documents.join(dropped, documents["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """One document of each set of equal texts, with all its columns unchanged.
+
+    Rows are told apart by doc_id and text, so an id that stands for several texts loses
+    only those that are copies. Of rows that repeat both, one stays.
+    """
+    rows = exact_duplicates(documents).select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text"), "kept")
+    digest = F.sha2(lower_ascii(F.coalesce(F.col("text"), F.lit(""))), 256)
+
+    def same(listed: DataFrame) -> Column:
+        return documents["doc_id"].eqNullSafe(listed["_id"]) & (digest == listed["_text"])
+
+    copies = rows.filter(~F.col("kept"))
+    staying = documents.join(copies, same(copies), "left_anti")
+    repeated = rows.filter("kept").groupBy("_id", "_text").count().filter("count > 1")
+    once = (
+        staying.join(repeated, same(repeated), "left_semi")
+        .groupBy(F.col("doc_id").alias("_id"), digest.alias("_text"))
+        .agg(F.first(F.struct(*[documents[name] for name in documents.columns])).alias("_row"))
+        .select("_row.*")
+    )
+    return staying.join(repeated, same(repeated), "left_anti").unionByName(once)

@@ -50,15 +50,21 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id and fingerprint (bigint) of every row; NULL texts count as empty."""
+    """doc_id, text_key and fingerprint (both bigint) of every row; NULL texts count as empty.
+
+    The key tells apart rows that repeat a doc_id with another text.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
-            yield pa.record_batch([batch["doc_id"], pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            columns = [batch["doc_id"], batch["text_key"], pa.array(found, pa.int64())]
+            yield pa.record_batch(columns, ["doc_id", "text_key", "fingerprint"])
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
-    return texts.mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
+    texts = documents.select(
+        F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), text_bytes().alias("text")
+    )
+    return texts.mapInArrow(hashed, "doc_id bigint, text_key bigint, fingerprint bigint")
 
 
 def flips(bits: int, most: int) -> np.ndarray:
@@ -141,6 +147,20 @@ def fingerprint_links(distinct: DataFrame, radius: int) -> DataFrame:
     )
 
 
+def grouped(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """The rows of `fingerprints` with the least doc_id that each is linked to, as component_id."""
+    prints = stored(fingerprints(documents, shingle_words), "fingerprints")
+    firsts = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprint-firsts")
+    components = connected_components(fingerprint_links(firsts.select("fingerprint"), max_bits))
+    linked_firsts = components.join(firsts, components["node"] == firsts["fingerprint"])
+    least = linked_firsts.groupBy("component").agg(F.min("first").alias("least"))
+    of_linked = linked_firsts.join(least, "component").select("fingerprint", "least")
+    ids = firsts.join(of_linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("least", "first").alias("component_id")
+    )
+    return prints.join(ids, "fingerprint")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """One row per document: its fingerprint and the least doc_id it is linked to, over any number of links.
 
@@ -151,25 +171,21 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
 
     Columns: doc_id, fingerprint (16 hex digits), component_id.
     """
-    prints = stored(fingerprints(documents, shingle_words), "fingerprints")
-    firsts = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprint-firsts")
-    components = connected_components(fingerprint_links(firsts.select("fingerprint"), max_bits))
-    linked_firsts = components.join(firsts, components["node"] == firsts["fingerprint"])
-    least = linked_firsts.groupBy("component").agg(F.min("first").alias("least"))
-    of_linked = linked_firsts.join(least, "component").select("fingerprint", "least")
-    ids = firsts.join(of_linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("least", "first").alias("component_id")
-    )
-    return prints.join(ids, "fingerprint").select(
+    return grouped(documents, shingle_words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def without_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The first document of each group, with all its columns unchanged."""
+    """The first document of each group, with all its columns unchanged.
+
+    An id that stands for several texts loses only those that are near copies of an
+    earlier document. Rows without an id stay.
+    """
     dropped = (
-        near_duplicates(documents, shingle_words, max_bits)
+        grouped(documents, shingle_words, max_bits)
         .filter("doc_id <> component_id")
-        .select(F.col("doc_id").alias("_dropped"))
+        .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"))
     )
-    return documents.join(dropped, documents["doc_id"] == dropped["_dropped"], "left_anti")
+    same = (documents["doc_id"] == dropped["_id"]) & (F.xxhash64("text") == dropped["_text"])
+    return documents.join(dropped, same, "left_anti")

@@ -14,7 +14,7 @@ import pytest
 from clicktrail.llm import decontaminate, exact_dedup, licences, packing, repeated_passages, simhash, token_edits
 from clicktrail.llm.bpe import PieceEncoder, token_ranks
 
-COLUMNS = "doc_id bigint, text string, document string, items string"  # the last two clash with names inside
+COLUMNS = "doc_id bigint, text string, document string, _id string"  # the last two clash with names inside
 WORDS = [f"w{i}" for i in range(60)] + ["é", "Die", "ÄB"]
 
 
@@ -60,6 +60,18 @@ def test_exact_copies(documents, texts, nothing):
     assert kept.columns == documents.columns and kept.count() == len(groups)
 
 
+def test_repeated_ids_and_rows_lose_only_copies(spark):
+    long = " ".join(f"n{i}" for i in range(90))
+    rows = [(1, "a b c"), (2, "A b c"), (1, long), (1, long), (3, None), (3, ""), (None, "x y"), (9, long + " end")]
+    documents = spark.createDataFrame([(i, t, "x", None) for i, t in rows], COLUMNS)
+    kept = exact_dedup.without_exact_duplicates(documents)
+    want = [(1, long), (2, "A b c"), (3, ""), (9, long + " end"), (None, "x y")]
+    assert kept.columns == documents.columns
+    assert sorted(((r.doc_id, r.text or "") for r in kept.collect()), key=str) == sorted(want, key=str)
+    apart = simhash.without_near_duplicates(spark.createDataFrame([(5, long), (7, long), (7, "other words")], "doc_id bigint, text string"))
+    assert sorted(map(tuple, apart.collect())) == [(5, long), (7, "other words")]
+
+
 def test_chunks_join_to_the_text(documents):
     parts = documents.select("text", exact_dedup.chunks(documents["text"]).alias("parts")).collect()
     assert all("".join(r.parts or []) == (r.text or "") for r in parts)
