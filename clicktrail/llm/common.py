@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from clicktrail.session import fresh_path
 
+#: Groups with more than one row in so many are joined without a shuffle; there are always fewer than this.
+LARGE_GROUPS = 1_000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -21,6 +23,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Each of `rows` with the one row of `groups` that has its key; `size` counts the rows of a group.
+
+    Rows of a large group stay in the tasks that read them, so none of them gathers a
+    group. Both tables are read twice and should be stored.
+    """
+    is_large = F.col(size) * LARGE_GROUPS > rows.count()
+    large = F.broadcast(groups.filter(is_large))
+    others = rows.join(large, key, "left_anti").join(groups.filter(~is_large), key)
+    return rows.join(large, key).unionByName(others)
+
+
 def text_bytes(column: str = "text") -> Column:
     """The text as UTF-8 bytes, empty for NULL, for tasks that work on bytes."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.llm.common import lower_ascii, stored
+from clicktrail.llm.common import join_groups, lower_ascii, stored
 
 MIN_CHUNK = 1024
 MAX_CHUNK = 8192
@@ -48,10 +48,11 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
         ),
         "chunk-recipes",
     )
-    groups = recipes.groupBy("recipe").agg(
-        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
+    groups = stored(
+        recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
+        "recipe-groups",
     )
-    return recipes.join(groups, "recipe").select(
+    return join_groups(recipes, groups, "recipe", "group_size").select(
         "doc_id",
         "keep_id",
         "group_size",

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.llm.common import stored, text_bytes
+from clicktrail.llm.common import join_groups, stored, text_bytes
 from clicktrail.llm.components import connected_components
 
 HASH_SEED = 42
@@ -150,15 +150,18 @@ def fingerprint_links(distinct: DataFrame, radius: int) -> DataFrame:
 def grouped(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """The rows of `fingerprints` with the least doc_id that each is linked to, as component_id."""
     prints = stored(fingerprints(documents, shingle_words), "fingerprints")
-    firsts = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprint-firsts")
+    firsts = stored(
+        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")),
+        "fingerprint-firsts",
+    )
     components = connected_components(fingerprint_links(firsts.select("fingerprint"), max_bits))
     linked_firsts = components.join(firsts, components["node"] == firsts["fingerprint"])
     least = linked_firsts.groupBy("component").agg(F.min("first").alias("least"))
     of_linked = linked_firsts.join(least, "component").select("fingerprint", "least")
     ids = firsts.join(of_linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("least", "first").alias("component_id")
+        "fingerprint", "copies", F.coalesce("least", "first").alias("component_id")
     )
-    return prints.join(ids, "fingerprint")
+    return join_groups(prints, stored(ids, "fingerprint-groups"), "fingerprint", "copies").drop("copies")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from clicktrail.llm import decontaminate, exact_dedup, licences, packing, repeated_passages, simhash, token_edits
+from clicktrail.llm import common, decontaminate, exact_dedup, licences, packing, repeated_passages, simhash, token_edits
 from clicktrail.llm.bpe import PieceEncoder, token_ranks
 
 COLUMNS = "doc_id bigint, text string, document string, _id string"  # the last two clash with names inside
@@ -72,6 +72,16 @@ def test_repeated_ids_and_rows_lose_only_copies(spark):
     assert sorted(map(tuple, apart.collect())) == [(5, long), (7, "other words")]
 
 
+@pytest.mark.parametrize("large_groups", [1, 4, 1_000])
+def test_large_and_small_groups_join_alike(spark, monkeypatch, large_groups):
+    monkeypatch.setattr(common, "LARGE_GROUPS", large_groups)
+    keys = ["a"] * 30 + ["b"] * 25 + ["c"] * 5 + ["d"]
+    rows = spark.createDataFrame(list(enumerate(keys)), "n int, key string")
+    groups = spark.createDataFrame(list(Counter(keys).items()), "key string, size bigint")
+    joined = common.join_groups(rows, groups, "key", "size").select("n", "key", "size").collect()
+    assert sorted(map(tuple, joined)) == [(n, key, keys.count(key)) for n, key in enumerate(keys)]
+
+
 def test_chunks_join_to_the_text(documents):
     parts = documents.select("text", exact_dedup.chunks(documents["text"]).alias("parts")).collect()
     assert all("".join(r.parts or []) == (r.text or "") for r in parts)
