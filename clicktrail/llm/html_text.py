@@ -6,6 +6,10 @@ of two terminals. Neighbouring blocks are tied to each other, more strongly if
 they share a parent element. The cheapest cut between the terminals then labels
 all blocks of the page at once: weak evidence follows its surroundings, strong
 evidence stands.
+
+Names can mislead: a wrapper around the whole page may be called after its sidebar.
+So a name that leaves the page without an article, or with next to no text, is
+passed over, and what a class says counts for less the deeper a block lies below it.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -49,20 +53,63 @@ BOILERPLATE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article main articlebody post-content entry-content article-body story-body".split())
 
+#: Elements that are boilerplate by definition, whatever they hold.
+BOILERPLATE_ELEMENTS = frozenset(("nav", "aside", "footer"))
+#: Elements around the whole page, whose names describe its layout.
+PAGE_ELEMENTS = frozenset(("html", "body"))
+#: Parts of a name that make it tell about another element, as in `no-sidebar`, or about the article's own header.
+LAYOUT_WORDS = frozenset("no not has have with without hide show".split())
+ARTICLE_WORDS = frozenset("entry post article story".split())
+HEADER_WORDS = frozenset(("header", "masthead"))
+
 #: How sure an element that names its purpose is, and how strongly neighbours hold together.
 NAMED = 6.0
+#: The same for boilerplate told by a form or by words of attributes, and what each level below leaves of it.
+WORDED, FADING = 4.0, 0.9
+#: A name over most blocks of a page is passed over if it covers more than so many times the text that stays;
+#: text marked as content counts fourfold.
+MOST_COVERED = 5
 SAME_PARENT = 1.5
 NEXT_PARENT = 0.4
 #: Pages that the shape of blocks is learned from at most, drawn by a hash of their id.
 TRAINING_PAGES = 2_000
 
 
+@dataclass(frozen=True)
+class Mark:
+    """An element that says what it is for."""
+
+    number: int
+    depth: int
+    kind: int  # 1: content, -1: boilerplate
+    header: bool  # a header, which within content holds the title
+    certain: bool  # told by the element itself
+
+
 @dataclass
 class Block:
     text: str
     parent: int
-    named: int  # 1: within an element for content, -1: for boilerplate, 0: unknown
     linked: int  # characters within links
+    depth: int
+    marks: tuple[Mark, ...]  # of the elements around it, outermost first
+    named: int = 0  # 1: within an element for content, -1: for boilerplate, 0: unknown
+    sure: float = NAMED
+
+    def judge(self, passed_over: set[int]) -> Mark | None:
+        """Set what the block is named, and return the outermost mark that makes it boilerplate."""
+        self.named, self.sure, outermost = 0, NAMED, None
+        for mark in self.marks:
+            if mark.number in passed_over or (mark.header and self.named > 0):
+                continue
+            if mark.kind < 0:
+                outermost = outermost or mark
+                faded = NAMED if mark.certain else WORDED * FADING ** (self.depth - mark.depth)
+                self.sure = faded if self.named >= 0 else max(self.sure, faded)
+                self.named = -1
+            elif self.named == 0:
+                self.named = 1
+        return outermost
 
     def shape(self) -> tuple[int, int, bool]:
         """Size on a logarithmic scale, share of links in quarters, and whether it ends a sentence."""
@@ -70,22 +117,56 @@ class Block:
         return size, round(4 * self.linked / max(1, len(self.text))), self.text[-1] in ".!?:\"'»”"
 
 
-def purpose(name: str, attributes: str) -> int:
-    """What an element says it is for: content 1, boilerplate -1, nothing 0."""
-    found = [name]
-    if attributes:
+def purpose(name: str, attributes: str) -> tuple[int, bool]:
+    """What an element says it is for: content 1, boilerplate -1, nothing 0; and whether only as a header."""
+    found = {name}
+    if attributes and name not in PAGE_ELEMENTS:
         for values in NAMES.findall(attributes):
             for value in "".join(values).lower().split():
-                found += [value, *re.split(r"[-_]+", value)]
-    if not BOILERPLATE_WORDS.isdisjoint(found):
-        return -1
-    return int(not CONTENT_WORDS.isdisjoint(found))
+                parts = set(re.split(r"[-_]+", value))
+                if LAYOUT_WORDS.isdisjoint(parts):
+                    found |= {value} | (parts if ARTICLE_WORDS.isdisjoint(parts) else parts - HEADER_WORDS)
+    if boilerplate := BOILERPLATE_WORDS & found:
+        return -1, boilerplate <= HEADER_WORDS
+    return int(not CONTENT_WORDS.isdisjoint(found)), False
+
+
+def judge_blocks(blocks: list[Block]) -> None:
+    """Set what each block is named, passing over names that cannot be meant for all they cover."""
+    passed_over: set[int] = set()
+    covers = [block.judge(passed_over) for block in blocks]
+    if not any(block.named > 0 for block in blocks):
+        # The articles under the fewest names are the page's own, others are teasers or comments.
+        above = []
+        for block in blocks:
+            inner = next((i for i, m in enumerate(block.marks) if m.kind > 0), None)
+            if inner is not None and not any(m.certain for m in block.marks[:inner]):
+                if all(m.kind > 0 or m.header for m in block.marks[inner:]):
+                    above.append({m.number for m in block.marks[:inner]})
+        if above:
+            fewest = min(map(len, above))
+            passed_over.update(*(numbers for numbers in above if len(numbers) == fewest))
+            covers = [block.judge(passed_over) for block in blocks]
+    while True:
+        stays, covered = 0, Counter()
+        for block, cover in zip(blocks, covers):
+            size = max(0, len(block.text) - block.linked)
+            if cover is None:
+                stays += size * (4 if block.named > 0 else 1)
+            elif not cover.certain:
+                covered[cover.number] += size
+        widest, size = max(covered.items(), key=lambda item: item[1], default=(0, 0))
+        inside = sum(cover is not None and cover.number == widest for cover in covers)
+        if size <= MOST_COVERED * stays or inside < 2 or 2 * inside <= len(blocks):
+            return
+        passed_over.add(widest)
+        covers = [block.judge(passed_over) for block in blocks]
 
 
 def text_blocks(page: str) -> list[Block]:
     """The page's runs of text between block elements, in order."""
     blocks: list[Block] = []
-    opened: list[tuple[str, int, int]] = [("", 0, 0)]  # name, number, purpose
+    opened: list[tuple[str, int, tuple[Mark, ...]]] = [("", 0, ())]  # name, number, marks
     parts: list[str] = []
     linked, in_link, number, at = 0, False, 0, 0
 
@@ -93,7 +174,8 @@ def text_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
-            blocks.append(Block(text, opened[-1][1] if len(opened) < 2 else opened[-2][1], opened[-1][2], linked))
+            parent = opened[-1][1] if len(opened) < 2 else opened[-2][1]
+            blocks.append(Block(text, parent, linked, len(opened), opened[-1][2]))
         parts.clear()
         linked = 0
 
@@ -119,13 +201,15 @@ def text_blocks(page: str) -> list[Block]:
         elif name not in VOID:
             if name in ("p", "li") and opened[-1][0] == name:
                 opened.pop()
-            own = purpose(name, tag["attributes"])
-            if name == "header" and opened[-1][2] == 1:
-                own = 0  # an article's own header holds its title
+            kind, header = purpose(name, tag["attributes"])
             number += 1
-            opened.append((name, number, -1 if opened[-1][2] < 0 else own or opened[-1][2]))
+            marks = opened[-1][2]
+            if kind:
+                marks += (Mark(number, len(opened) + 1, kind, header, name in BOILERPLATE_ELEMENTS),)
+            opened.append((name, number, marks))
     parts.append(page[at:])
     end_block()
+    judge_blocks(blocks)
     return blocks
 
 
@@ -171,7 +255,11 @@ def content_side(evidence: list[float], ties: list[tuple[int, int, float]]) -> l
 def main_text(page: str, shapes: dict[tuple[int, int, bool], float]) -> str:
     """The content blocks of a page, one to a line."""
     blocks = text_blocks(page)
-    evidence = [NAMED * b.named if b.named else shapes.get(b.shape(), -0.1) for b in blocks]
+    evidence = []
+    for block in blocks:
+        shape = shapes.get(block.shape(), -0.1)
+        certain = block.named and block.sure >= NAMED
+        evidence.append(NAMED * block.named if certain else block.sure * block.named + shape)
     ties = [
         (i, i + 1, SAME_PARENT if a.parent == b.parent and a.named == b.named else NEXT_PARENT)
         for i, (a, b) in enumerate(zip(blocks, blocks[1:]))
