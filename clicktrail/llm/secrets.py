@@ -1,10 +1,12 @@
 """Secrets in documents, with false positives removed by a random forest.
 
-Long tokens that mix in digits are candidates. Most are harmless: card and order
-numbers, versions, identifiers. A forest trained on findings that people have
-judged tells them apart by the candidate's length, how it changes between digits,
-capitals and small letters, how much of it dictionary words cover, the path it was
-found under and the words before it.
+Candidates are the values given to names like `password` or `api_key`, whatever their
+length and characters, tokens with a known issuer's prefix, and long tokens that mix
+in digits or capitals. Most are harmless: card and order numbers, versions,
+identifiers. A forest trained on findings that people have judged tells them apart by
+the candidate's length, how it changes between digits, capitals and small letters, how
+much of it dictionary words cover, whether a credential's name or an issuer's prefix
+marks it, the path it was found under and the words before it.
 """
 
 from __future__ import annotations
@@ -20,7 +22,34 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{12,}")
+#: How keys of well-known issuers start.
+ISSUED = re.compile(
+    r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsur]_[A-Za-z0-9]{20}|github_pat_|glpat-|[prs]k_(?:live|test)_|sk-[A-Za-z0-9]"
+    r"|xox[abeoprs]-|AIza[A-Za-z0-9_-]{30}|npm_[A-Za-z0-9]{20}|hf_[A-Za-z0-9]{20}"
+)
+#: Long tokens with a digit, with capitals after small letters, or with an issuer's prefix.
+TOKEN = re.compile(
+    r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z0-9_+/-]{12})"
+    rf"(?:(?=[A-Za-z_+/-]*[0-9])|(?=[A-Za-z_+/-]{{16}})(?=[A-Za-z_+/-]*[a-z][A-Z])|(?={ISSUED.pattern}))"
+    r"[A-Za-z0-9_+/-]+"
+)
+#: What a credential's name has in it; finding these first is much faster than a search for the pattern below.
+CREDENTIAL_WORDS = ("pass", "pwd", "secret", "token", "credential", "key", "bearer")
+KEYS = ("api", "access", "private", "auth", "account", "encryption", "signing", "master")
+#: A credential's name and what gives it a value: `password=`, `"api_key": `, `<secret>`, `--token `, `Bearer `.
+CREDENTIAL = re.compile(
+    r"(?:passw(?:or)?d|passphrase|passcode|(?<![a-z])pass(?![a-z])|pwd|secret|token|credential"
+    rf"|(?:{'|'.join(f'(?<={key})|(?<={key}[_. -])' for key in KEYS)})key)"
+    r"(?:[\w.-]*[\"'\]]*[ \t]*(?:=>|:=|==?|[:>])[ \t]*"
+    r"|(?:(?<=--password)|(?<=--token)|(?<=--secret)|(?<=--api-key))[ \t]+)"
+    r"(?:bearer[ \t]+|basic[ \t]+)?|\bbearer[ \t]+",
+    re.IGNORECASE,
+)
+#: The value: all between quotes or tags, or up to white space, without the punctuation of the sentence.
+VALUE = re.compile(
+    r"""\"((?:[^"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|(?<=[^=]>)([^<>\n]+)(?=</)"""
+    r"""|["']?([^\s<]*[^\s<.,;:)\]}"'])"""
+)
 WORD = re.compile(r"[^\W\d_]+")
 #: Characters before a candidate in which its neighbouring words are looked for.
 CONTEXT = 40
@@ -31,7 +60,7 @@ TRAINING_FINDINGS = 20_000
 #: Words of the dictionary: the most frequent ones of at least 4 letters.
 DICTIONARY_WORDS = 20_000
 
-NUMBERS = ["length", "digits", "changes", "distinct", "covered", *[f"near{i}" for i in range(NEIGHBOURS)], "path"]
+NUMBERS = ["length", "digits", "changes", "distinct", "covered", "named", "issued", *[f"near{i}" for i in range(NEIGHBOURS)], "path"]
 
 
 def frequent_words(documents: DataFrame, most: int = DICTIONARY_WORDS) -> list[str]:
@@ -50,7 +79,38 @@ def frequent_words(documents: DataFrame, most: int = DICTIONARY_WORDS) -> list[s
     return [row["word"] for row in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
 
 
-def measures(found: str, before: str, path: str, dictionary: frozenset[str]) -> list[float]:
+def credential_values(text: str) -> Iterator[tuple[int, int]]:
+    """Where the values of named credentials start and end, in order and without overlap."""
+    lower = text.lower()
+    if len(lower) != len(text):  # a few capitals have longer small forms
+        lower = "".join(c.lower() if c.isascii() else c for c in text)
+    places = []
+    for word in CREDENTIAL_WORDS:
+        at = lower.find(word)
+        while at >= 0:
+            places.append(at)
+            at = lower.find(word, at + 1)
+    reached = 0
+    for at in sorted(places):
+        if at >= reached and (name := CREDENTIAL.match(text, at)) and (value := VALUE.match(text, name.end())):
+            start, reached = value.span(value.lastindex)
+            yield start, reached
+
+
+def candidates_in(text: str) -> list[tuple[int, str, bool]]:
+    """Where each candidate starts, its text, and whether it is a named credential's value; none overlap."""
+    values = list(credential_values(text))
+    found = [(start, text[start:end], True) for start, end in values]
+    passed = 0
+    for token in TOKEN.finditer(text):
+        while passed < len(values) and values[passed][1] <= token.start():
+            passed += 1
+        if passed == len(values) or token.end() <= values[passed][0]:
+            found.append((token.start(), token[0], False))
+    return sorted(found)
+
+
+def measures(found: str, named: bool, before: str, path: str, dictionary: frozenset[str]) -> list[float]:
     """The values of NUMBERS for one candidate."""
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "s" for c in found]
     covered = sum(len(w) for w in WORD.findall(found.lower()) if w in dictionary)
@@ -60,7 +120,7 @@ def measures(found: str, before: str, path: str, dictionary: frozenset[str]) ->
     changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
     return [
         float(len(found)), kinds.count("d") / len(found), changes / len(found), len(set(found)) / len(found),
-        covered / len(found), *near, float(xxhash.xxh32_intdigest(path) % PATHS),
+        covered / len(found), float(named), float(ISSUED.match(found) is not None), *near, float(xxhash.xxh32_intdigest(path) % PATHS),
     ]
 
 
@@ -74,10 +134,10 @@ def secret_candidates(documents: DataFrame, path_column: str = "source") -> Data
             rows = []
             for doc_id, text, path in zip(batch["doc_id"].to_pylist(), batch["text"], batch["path"].to_pylist()):
                 whole = text.as_py() or ""
-                for match in CANDIDATE.finditer(whole):
-                    before = whole[max(0, match.start() - CONTEXT) : match.start()]
-                    numbers = measures(match[0], before, path or "", dictionary)
-                    rows.append((doc_id, match.start(), match[0], before, *numbers))
+                for start, candidate, named in candidates_in(whole):
+                    before = whole[max(0, start - CONTEXT) : start]
+                    numbers = measures(candidate, named, before, path or "", dictionary)
+                    rows.append((doc_id, start, candidate, before, *numbers))
             columns = zip(*rows) if rows else [[]] * len(schema)
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema)], schema.names)
 
