@@ -4,11 +4,14 @@ One automaton holds every run of words of all known notices. A document streams
 through it word by word; the automaton always knows the longest run that ends at
 the current word and where in which notices it stands. Long runs that follow each
 other both in the document and in a notice are chained into a span, and the share
-of the notice that the span covers says how surely the licence is meant.
+of the notice that the span covers says how surely the licence is meant. Licences
+of one family share most of their words, so a span also needs the words that tell
+its licence and version from others, and of overlapping spans the best covered wins.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -28,40 +31,110 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Short notices and the standard wording of longer ones, by label.
+GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU {name}}} as"
+    " published by the Free Software Foundation, either {{version {version}}} of the License, or (at your option) any"
+    " later version."
+)
+CC_KINDS = {
+    "by": "Attribution",
+    "by-sa": "Attribution-ShareAlike",
+    "by-nc": "Attribution-NonCommercial",
+    "by-nd": "Attribution-NoDerivatives",
+    "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def gnu_notices(name: str, version: str, date: str) -> tuple[str, ...]:
+    """The header of source files, a short notice and the title of a GNU licence."""
+    return (
+        GNU_NOTICE.format(name=name, version=version),
+        f"This work is licensed under the {{GNU {name}}}, {{version {version}}}",
+        f"Licensed under the {{GNU {name} v{version}}}",
+        f"{{GNU {name} version {version}}}, {date}",
+    )
+
+
+def cc_notices(kind: str, version: str) -> tuple[str, ...]:
+    """Notices of a Creative Commons licence by its short name, its full name and its address."""
+    scope = "International" if version == "4.0" else "Unported"
+    return (
+        f"Licensed under {{CC {kind} {version}}}",
+        f"This work is licensed under a {{Creative Commons {CC_KINDS[kind]} {version}}} {scope} License",
+        f"http://{{creativecommons.org/licenses/{kind}/{version}}}",
+    )
+
+
+#: Short notices and the standard wording of longer ones, by label. Words in braces tell the
+#: licence from its relatives: without them a span gives no label.
 NOTICES = {
     "apache-2.0": (
-        "Licensed under the Apache License, Version 2.0",
+        "Licensed under the {Apache License, Version 2.0}",
         "you may not use this file except in compliance with the License. You may obtain a copy of the"
-        " License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed"
+        " License at http://www.{apache.org/licenses/LICENSE-2.0} Unless required by applicable law or agreed"
         " to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS,"
         " WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
     ),
     "mit-notice": (
-        "Licensed under the MIT License",
+        "Licensed under the {MIT License}",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
         " associated documentation files (the \"Software\"), to deal in the Software without restriction,"
         " including without limitation the rights to use, copy, modify, merge, publish, distribute,"
         " sublicense, and/or sell copies of the Software",
     ),
-    "gpl-3.0": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
-        " General Public License as published by the Free Software Foundation, either version 3 of the"
-        " License, or (at your option) any later version.",
-    ),
-    "cc-by-4.0": (
-        "Licensed under CC BY 4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    ),
-    "cc-by-nc-4.0": (
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "gpl-2.0": gnu_notices("General Public License", "2", "June 1991"),
+    "gpl-3.0": gnu_notices("General Public License", "3", "29 June 2007"),
+    "lgpl-2.0": gnu_notices("Library General Public License", "2", "June 1991"),
+    "lgpl-2.1": gnu_notices("Lesser General Public License", "2.1", "February 1999"),
+    "lgpl-3.0": gnu_notices("Lesser General Public License", "3", "29 June 2007"),
+    "agpl-3.0": gnu_notices("Affero General Public License", "3", "19 November 2007"),
+    **{f"cc-{kind}-{version}": cc_notices(kind, version) for kind in CC_KINDS for version in ("2.0", "2.5", "3.0", "4.0")},
+    "cc0-1.0": (
+        "Licensed under {CC0 1.0} Universal",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring"
+        " rights to this work",
     ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted"
         " provided that the following conditions are met",
     ),
+    "bsd-3-clause": (
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or"
+        " promote products derived from this software without specific prior written permission",
+    ),
+    "mpl-1.1": (
+        "The contents of this file are subject to the {Mozilla Public License Version 1.1} (the \"License\"); you"
+        " may not use this file except in compliance with the License.",
+    ),
+    "mpl-2.0": (
+        "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}. If a copy of the"
+        " MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "Licensed under the {Mozilla Public License Version 2.0}",
+    ),
+    "epl-1.0": (
+        "made available under the terms of the {Eclipse Public License v1.0} which accompanies this distribution",
+    ),
+    "epl-2.0": ("made available under the terms of the {Eclipse Public License 2.0} which is available at",),
+    "isc": (
+        "Licensed under the {ISC License}",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
+        " hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source"
+        " code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    ),
+    "bsl-1.0": (
+        "Distributed under the {Boost Software License, Version 1.0}",
+        "Permission is hereby granted, free of charge, to any {person or organization} obtaining a copy of the software"
+        " and accompanying documentation covered by this license",
+    ),
+    "zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and"
+        " to alter it and redistribute it freely, subject to the following restrictions",
+    ),
 }
 
 #: Words that a run needs to count towards a span, unless it holds a phrase.
@@ -151,6 +224,11 @@ class LicenceScanner:
     def __init__(self, phrases: Mapping[str, str], notices: Mapping[str, tuple[str, ...]]) -> None:
         self.phrases = {tuple(words(p.encode())): label for p, label in phrases.items()}
         self.notices = [(label, words(n.encode())) for label, texts in notices.items() for n in texts]
+        self.telling = [
+            [b" %b " % b" ".join(words(part.encode())) for part in re.findall(r"\{(.*?)\}", notice)]
+            for texts in notices.values()
+            for notice in texts
+        ]
         self.automaton = SuffixAutomaton([list(p) for p in self.phrases] + [text for _, text in self.notices])
 
     def places(self, text: list[bytes], end: int, length: int) -> Iterator[tuple[int, str]]:
@@ -161,10 +239,13 @@ class LicenceScanner:
                     yield start, label
 
     def scan(self, text: list[bytes]) -> tuple[dict[int, str], list[tuple[str, int, int, float]]]:
-        """Phrases by where they start, and the best spans: label, first word, word after the last, share covered."""
+        """Phrases by where they start, and the spans: label, first word, word after the last, share covered.
+
+        Well-covered spans without the words that tell their licence are left out.
+        """
         found: dict[int, str] = {}
         chains: dict[int, tuple[int, int, int, int]] = {}
-        spans: list[tuple[str, int, int, float]] = []
+        spans: dict[tuple[int, int], tuple[str, int, int, float]] = {}
         for end, length, state in self.automaton.runs(text):
             if length < 2:
                 continue
@@ -181,11 +262,22 @@ class LicenceScanner:
                 if place is None or end - length - last > LARGEST_GAP:
                     first, covered, place = end - length, 0, ends[0]
                 chains[notice] = (first, end, place, covered + length)
-                share = (covered + length) / len(whole)
-                if share >= LEAST_COVER and spans and spans[-1][:2] == (label, first):
-                    spans.pop()
-                spans.append((label, first, end, share))
-        return found, spans
+                spans[notice, first] = label, first, end, (covered + length) / len(whole)
+        return found, [s for (notice, _), s in spans.items() if s[3] < LEAST_COVER or self.tells(notice, text[s[1] : s[2]])]
+
+    def tells(self, notice: int, span: list[bytes]) -> bool:
+        """Whether the span has the words that tell the notice's licence from others."""
+        joined = b" %b " % b" ".join(span)
+        return all(part in joined for part in self.telling[notice])
+
+
+def best_spans(spans: list[tuple[str, int, int, float]]) -> list[tuple[str, int, int, float]]:
+    """The spans that give labels, in order: of those that overlap, the best covered, then the longest."""
+    best: list[tuple[str, int, int, float]] = []
+    for span in sorted(spans, key=lambda s: (-min(1.0, s[3]), s[1] - s[2], s[0])):
+        if span[3] >= LEAST_COVER and all(span[2] <= kept[1] or kept[2] <= span[1] for kept in best):
+            best.append(span)
+    return sorted(best, key=lambda s: s[1])
 
 
 def licence_notices(
@@ -211,7 +303,7 @@ def licence_notices(
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 tokens = words(text.as_py())
                 found, spans = scanner.scan(tokens)
-                sure = [s for s in spans if s[3] >= LEAST_COVER]
+                sure = best_spans(spans)
                 base = set(found.values())
                 rows.append({
                     "doc_id": doc_id, "n_words": len(tokens), "n_base": len(found),

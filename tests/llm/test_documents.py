@@ -207,3 +207,31 @@ def test_licence_phrases_and_notices(spark, nothing):
     assert (found[2].n_base, found[2].first_word, found[2].last_word, found[2].base_labels) == (2, 0, 3, "cc-by,mit")
     assert (found[3].n_words, found[3].first_word, found[3].labels, found[4].n_base) == (0, None, "", 0)
     assert licences.licence_notices(nothing).isEmpty()
+
+
+GNU = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published"
+    " by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+)
+
+
+@pytest.mark.parametrize(
+    "text, label",
+    [
+        (GNU.format("General Public License", "2"), "gpl-2.0"), (GNU.format("General Public License", "3"), "gpl-3.0"),
+        (GNU.format("Affero General Public License", "3"), "agpl-3.0"),
+        (GNU.format("Lesser General Public License", "2.1"), "lgpl-2.1"),
+        (GNU.format("Lesser General Public License", "3"), "lgpl-3.0"),
+        ("Licensed under CC BY 4.0", "cc-by-4.0"), ("Licensed under CC BY-SA 3.0", "cc-by-sa-3.0"), ("Licensed under CC BY-SA", None),
+        ("Licensed under the Apache License, Version 1.1", None), ("Licensed under the MIT License", "mit-notice"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not"
+         " distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.", "mpl-2.0"),
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted,"
+         " provided that the above copyright notice and this permission notice appear in all copies.", "isc"),
+        ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ],
+)
+def test_licences_of_one_family_are_told_apart(text, label):
+    scanner = licences.LicenceScanner(licences.PHRASES, licences.NOTICES)
+    _, spans = scanner.scan(decontaminate.words(f"Some file. {text} More text follows.".encode()))
+    assert {span[0] for span in licences.best_spans(spans)} == ({label} if label else set())
