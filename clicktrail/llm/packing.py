@@ -1,7 +1,7 @@
 """Documents packed into training sequences of a fixed length.
 
 Tasks turn texts into token ids and cut each document into full sequences and a
-remainder. The remainders are dealt at random into groups of bounded size, and
+remainder. A full sequence stands alone. The remainders are dealt at random into groups of bounded size, and
 each group is packed on its own by first-fit decreasing: longest first, each into
 the first sequence with room, found in a tournament tree over the room that is
 left. Only lengths and checksums are shuffled.
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.bpe import piece_encoder, token_ranks
-from clicktrail.llm.common import text_bytes
+from clicktrail.llm.common import stored, text_bytes
 
 END_OF_DOCUMENT = 1
 #: Remainders packed together on average; more would fill sequences no better.
@@ -83,7 +83,12 @@ def pack_documents(
         bins, offsets = first_fit_decreasing(pieces["length"].to_numpy(), sequence_length)
         return pieces.drop(columns="group").assign(sequence_id=(key[0] << 32) + bins, offset=offsets)
 
-    pieces = documents.select("doc_id", text_bytes().alias("text")).mapInArrow(cut, PIECES)
-    groups = max(1, round(documents.count() / GROUP_DOCUMENTS))
+    pieces = stored(documents.select("doc_id", text_bytes().alias("text")).mapInArrow(cut, PIECES), "document-pieces")
+    is_full = F.col("length") == sequence_length
+    remainders = pieces.filter(~is_full)
+    groups = max(1, round(remainders.count() / GROUP_DOCUMENTS))
     group = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups))
-    return pieces.withColumn("group", group).groupBy("group").applyInPandas(pack, PACKED)
+    packed = remainders.withColumn("group", group).groupBy("group").applyInPandas(pack, PACKED)
+    alone = F.lit(groups << 32) + F.monotonically_increasing_id()  # above the numbers of all groups
+    full = pieces.filter(is_full).select("*", alone.alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
+    return packed.unionByName(full)

@@ -186,6 +186,13 @@ def test_packing_keeps_every_id_once(documents, texts, nothing):
     assert packing.pack_documents(nothing).isEmpty()
 
 
+def test_full_pieces_are_not_gathered_with_remainders(documents):
+    rows = packing.pack_documents(documents, sequence_length=256).collect()
+    full = [r.sequence_id for r in rows if r.length == 256]
+    groups = {r.sequence_id >> 32 for r in rows if r.length < 256}
+    assert len(set(full)) == len(full) > 100 and groups.isdisjoint(i >> 32 for i in full)
+
+
 def test_token_trees_under_random_edits():
     encoder, rnd = PieceEncoder(token_ranks()), random.Random(3)
     parts = ["a", "the", " ", "  ", "\n", "\t", "\x1c", "\x85", "é", "12", "'s", "!", "<|endoftext|>", "word ", "\r\n"]
