@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.plans.etl import remove_own_output
 from clicktrail.session import fresh_path
 
 #: Groups with more than one row in so many are joined without a shuffle; there are always fewer than this.
 LARGE_GROUPS = 1_000
+#: Where this process has written the tables that `stored` returned.
+WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -20,7 +25,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """`df` written to the shared folder and read back: it is computed once, and its lineage ends there."""
     path = fresh_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    WRITTEN[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the files of a table that `stored` returned, once nothing reads it any more."""
+    remove_own_output(table.sparkSession, WRITTEN.pop(table))
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:

@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.llm.clusters import cluster_vectors
 from clicktrail.llm.common import table
 from clicktrail.llm.decontaminate import contaminated_words
 from clicktrail.llm.exact_dedup import exact_duplicates
+from clicktrail.llm.hard_negatives import mine_hard_negatives
 from clicktrail.llm.html_text import extract_main_text
 from clicktrail.llm.licences import licence_notices
 from clicktrail.llm.packing import pack_documents
 from clicktrail.llm.quality import fit_quality_rules, scored
 from clicktrail.llm.repeated_passages import remove_repeated_passages
 from clicktrail.llm.simhash import near_duplicates
+from clicktrail.llm.vector_copies import vector_copies
 
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,3 +79,24 @@ def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: the licences it names."""
     return licence_notices(table(spark, base_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per embedding: its cluster of eight after ten rounds, and how far it is from the centroid."""
+    return cluster_vectors(table(spark, base_dir, "embeddings"), clusters=8, rounds=10)
+
+
+def embedding_hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every hundredth embedding: its positives, and ten hard negatives for each.
+
+    Every seventh row takes the next label first, which gives anchors some positives that
+    are no nearer than their negatives.
+    """
+    embeddings = table(spark, base_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(embeddings.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def embedding_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per embedding: its near copies of the same label, and the row that stands for them."""
+    return vector_copies(table(spark, base_dir, "embeddings"))
