@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.operators import journeys
 from clicktrail.operators.clean import clean_events
+from clicktrail.operators.recommend import recommend_products, user_products
+from clicktrail.session import fresh_path
 from clicktrail.sources.tables import click_events, click_journeys
 
 
@@ -32,3 +34,10 @@ def action_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
 def rolling_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily, weekly and monthly active users."""
     return journeys.rolling_active_users(clean_events(click_events(spark, base_dir)))
+
+
+def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten products new to each user, learned from what happened before 22 October."""
+    path = fresh_path(spark, "user-products")
+    user_products(clean_events(click_journeys(spark, base_dir)), before="2026-10-22").write.parquet(path)
+    return recommend_products(spark.read.parquet(path))

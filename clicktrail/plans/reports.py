@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.functions.bands import price_category, session_category
 from clicktrail.functions.time import event_time_parts, parse_event_time
-from clicktrail.operators import approx, behaviour, clean, graph, metrics, quality, sampling
+from clicktrail.operators import approx, behaviour, clean, graph, metrics, quality, sampling, spellings
 from clicktrail.sources.tables import click_events
 
 
@@ -578,6 +578,20 @@ def device_region_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     return behaviour.device_region_pivot(_cleaned(spark, base_dir))
 
 
+REGION_SPELLINGS_SQL = _WITH_CLEAN + """
+, r AS (SELECT region, count(*) AS events, lower(nfc_normalize(trim(region, ' '))) AS name FROM c GROUP BY region)
+SELECT region, events,
+       first_value(region) OVER (PARTITION BY name ORDER BY events DESC, region) AS main_region,
+       CAST(sum(events) OVER (PARTITION BY name) AS BIGINT) AS name_events
+FROM r
+"""
+
+
+def region_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every region text with the spelling to merge it under."""
+    return spellings.region_spellings(_cleaned(spark, base_dir))
+
+
 HOUR_OF_WEEK_PROFILE_SQL = _WITH_CLEAN + """
 SELECT event_dayofweek, event_hour, count(*) AS events, count(DISTINCT event_date) AS days,
        count(*) / count(DISTINCT event_date) AS events_per_day

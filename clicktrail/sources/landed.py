@@ -8,6 +8,10 @@ fit in one. Per-file reports are grouped aggregates keyed by file_name.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,17 +123,38 @@ def late_rows_by_file(lines: DataFrame, late_after_days: int = 2) -> DataFrame:
     )
 
 
+def is_first_line(block_start: Column, file: Column) -> Column:
+    """Whether a row read from text files is its file's first line.
+
+    A task reads lines in order, so that is the row at which a file's first block begins.
+    The function sees only two numbers per line; not being deterministic, it sees all
+    lines, before any filter.
+    """
+
+    @F.arrow_udf("boolean")
+    def begins(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        before = None
+        for starts, files in batches:
+            start, number = starts.to_numpy(), files.to_numpy()
+            changed = np.ones(len(start), bool)
+            changed[1:] = (start[1:] != start[:-1]) | (number[1:] != number[:-1])
+            if len(start):
+                changed[0] = before != (start[0], number[0])
+                before = start[-1], number[-1]
+            yield pa.array(changed & (start == 0))
+
+    return begins.asNondeterministic()(block_start, F.xxhash64(file))
+
+
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every CSV file below a folder as line records; each file's first line is its header and left out.
+    """Every text file below a folder as line records; each file's first line is its header and left out.
 
-    Lines are read as single fields, by a separator that text does not hold, so that their
-    text stays as it is. Line numbers are not known. A missing folder raises.
+    The first line goes even if it is empty, and every other line keeps its exact text.
+    Line numbers are not known. A missing folder raises.
     """
-    lines = (
-        spark.read.schema("line string")
-        .options(header="true", sep="\u0001\u0002\u0001", quote="", encoding="UTF-8", recursiveFileLookup="true")
-        .csv(folder)
-    )
-    return lines.select(
-        F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("int").alias("line_no"), "line"
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
+    path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    numbered = lines.select(path.alias("file_name"), "value", is_first_line(start, path).alias("first"))
+    return numbered.filter(~F.col("first")).select(
+        "file_name", F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line")
     )

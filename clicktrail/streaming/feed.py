@@ -132,9 +132,11 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table with its columns in the order of the schema, partition columns included; empty if not yet written."""
+    empty = spark.createDataFrame([], schema)
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+        return empty
+    return spark.read.schema(schema).parquet(path).select(*empty.columns)
 
 
 def _of_days(df: DataFrame, days: list[str]) -> DataFrame:

@@ -176,6 +176,31 @@ def test_empty_and_all_invalid_inputs_keep_schemas(spark, scratch):
     assert clean.clean_events(landed.csv_scan(bad)).count() == 0
 
 
+def test_real_files_give_the_rows_of_their_lines(spark, tmp_path):
+    line = "{},s,view,2024-01-08 10:00:00,r,mobile,5,p,1.5"
+    inbox = {  # made-up files: an empty first line, a line of blanks, one line only, no line end, an empty file
+        "2024-01-09/a.csv": ["", HEADER, line.format("a1"), "   ", "", line.format("a2")],
+        "2024-01-09/b.csv": ["\ufeff" + HEADER, line.format("b1"), HEADER, '"x', line.format(" b2")],
+        "2024-01-10/c.csv": [HEADER],
+        "2024-01-10/d.csv": [HEADER, *[line.format(f"d{i}") for i in range(3_000)]],
+        "2024-01-10/e.csv": [],
+    }
+    rows = []
+    for name, lines in inbox.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
+        rows += [(name, i, text) for i, text in enumerate(lines, 1)]
+    recorded = landed.csv_scan(spark.createDataFrame(rows, LINES_SCHEMA))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in (before, "20000"):  # files in one task, and a file in several
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        read = landed.csv_scan(landed.read_landed_files(spark, str(tmp_path)))
+        assert sorted(map(repr, read.collect())) == sorted(map(repr, recorded.collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        landed.read_landed_files(spark, str(tmp_path / "missing")).count()
+
+
 def test_csv_report_roundtrip_casts_back(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     back = outputs.csv_report_roundtrip(spark, base)
