@@ -20,6 +20,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 REMEMBERED = 800_000
 
 PIECE = re.compile(r"\s*\S+|\s+")
+#: Longer pieces are cut at long runs of white space (all that the vocabulary takes for it), and not remembered.
+LONG_PIECE = 10_000
+SPACE_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 #: For texts with other white space, at which libraries may differ.
 UNUSUAL_SPACE = re.compile(r"[^\S \t\r\n]")
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \t\r\n])")
@@ -49,12 +52,25 @@ class PieceEncoder:
         lines = (line.split() for line in ranks.splitlines())
         merges = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.encoding = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+        self.unsplit = tiktoken.Encoding("runs", pat_str="(?s:.+)", mergeable_ranks=merges, special_tokens={})
         self.known: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
         """The text cut where tokens always end."""
         return SAFE_CUT.split(text) if UNUSUAL_SPACE.search(text) else PIECE.findall(text)
 
+    def long_piece(self, piece: str) -> list[int]:
+        """The ids of a piece whose runs of white space may be too long for the split pattern.
+
+        The pattern keeps such a run together but for its last character, which may open the next word.
+        """
+        ids, at = [], 0
+        for run in SPACE_RUN.finditer(piece):
+            ids += self.encoding.encode_ordinary(piece[at : run.start()])
+            at = run.end() if run.end() == len(piece) else run.end() - 1
+            ids += self.unsplit.encode_ordinary(piece[run.start() : at])
+        return ids + self.encoding.encode_ordinary(piece[at:])
+
     def encoded(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece as unsigned 32-bit numbers."""
         known, encode = self.known, self.encoding.encode_ordinary
@@ -63,7 +79,9 @@ class PieceEncoder:
         found = []
         for piece in pieces:
             ids = known.get(piece)
-            if ids is None:
+            if ids is None and len(piece) > LONG_PIECE:
+                ids = array("I", self.long_piece(piece)).tobytes()
+            elif ids is None:
                 ids = known[piece] = array("I", encode(piece)).tobytes()
             found.append(ids)
         return found

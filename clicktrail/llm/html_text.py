@@ -1,8 +1,8 @@
 """The main text of web pages, separated from boilerplate by minimum cuts.
 
 A page is a row of text blocks. A classifier says for each block how much more it
-looks like content than like boilerplate; that is the capacity of its link to one
-of two terminals. Neighbouring blocks are tied to each other, more strongly if
+looks like content than like boilerplate, by the elements around it, its length, its
+links, its end and its words; that is the capacity of its link to one of two terminals. Neighbouring blocks are tied to each other, more strongly if
 they share a parent element. The cheapest cut between the terminals then labels
 all blocks of the page at once: weak evidence follows its surroundings, strong
 evidence stands.
@@ -10,12 +10,12 @@ evidence stands.
 Names can mislead: a wrapper around the whole page may be called after its sidebar.
 So a name that leaves the page without an article, or with next to no text, is
 passed over, and what a class says counts for less the deeper a block lies below it.
+Each page is judged by itself, whatever other pages there are.
 """
 
 from __future__ import annotations
 
 import html
-import math
 import re
 from collections import Counter, deque
 from collections.abc import Iterator
@@ -30,8 +30,10 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<hidden>script|style|noscript|template|title|svg|iframe|object|select|textarea|button)\b[^>]*+>"
     r".*?(?:</(?P=hidden)\s*+>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>[^>]*+)>"
-    r"|<[!?/][^>]*+>",
+    # A quoted value may hold the sign that ends a tag.
+    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)>"
+    r"|<[!?/][^>]*+>"
+    r"|<[a-z!?/][^<>]*+\Z",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -71,8 +73,15 @@ WORDED, FADING = 4.0, 0.9
 MOST_COVERED = 5
 SAME_PARENT = 1.5
 NEXT_PARENT = 0.4
-#: Pages that the shape of blocks is learned from at most, drawn by a hash of their id.
-TRAINING_PAGES = 2_000
+#: What blocks look like that no element names: mostly links, a notice, a heading, or running text by its length.
+LINKS, NOTICE, HEADING = -2.0, -2.0, 1.0
+LONG_TEXT, TEXT, SENTENCE, SCRAP = 2.0, 1.0, 0.5, -0.5
+NOTICE_WORDS = re.compile(
+    r"©|\bcopyright\b|all rights reserved|\bcookies?\b|privacy policy|terms of (?:use|service)|\bnewsletter\b"
+    r"|\bsubscribe\b|\bsign (?:up|in)\b|\blog ?in\b|\badvertisement\b|\bsponsored\b|share (?:this|on)\b",
+    re.IGNORECASE,
+)
+LONGEST_NOTICE = 200
 
 
 @dataclass(frozen=True)
@@ -93,6 +102,7 @@ class Block:
     linked: int  # characters within links
     depth: int
     marks: tuple[Mark, ...]  # of the elements around it, outermost first
+    heading: bool = False
     named: int = 0  # 1: within an element for content, -1: for boilerplate, 0: unknown
     sure: float = NAMED
 
@@ -111,10 +121,18 @@ class Block:
                 self.named = 1
         return outermost
 
-    def shape(self) -> tuple[int, int, bool]:
-        """Size on a logarithmic scale, share of links in quarters, and whether it ends a sentence."""
-        size = min(8, len(self.text).bit_length())
-        return size, round(4 * self.linked / max(1, len(self.text))), self.text[-1] in ".!?:\"'»”"
+    def looks(self) -> float:
+        """How much the block itself looks like content (positive) or boilerplate."""
+        size = len(self.text)
+        if 2 * self.linked >= size:
+            return LINKS
+        if size <= LONGEST_NOTICE and NOTICE_WORDS.search(self.text):
+            return NOTICE
+        if self.heading:
+            return HEADING
+        ended = self.text[-1] in ".!?:\"'»”"
+        by_length = (LONG_TEXT if size >= 64 else SENTENCE) if ended else (TEXT if size >= 128 else SCRAP)
+        return by_length - 4 * self.linked / size
 
 
 def purpose(name: str, attributes: str) -> tuple[int, bool]:
@@ -175,7 +193,7 @@ def text_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
             parent = opened[-1][1] if len(opened) < 2 else opened[-2][1]
-            blocks.append(Block(text, parent, linked, len(opened), opened[-1][2]))
+            blocks.append(Block(text, parent, linked, len(opened), opened[-1][2], opened[-1][0] == "h1"))
         parts.clear()
         linked = 0
 
@@ -252,14 +270,13 @@ def content_side(evidence: list[float], ties: list[tuple[int, int, float]]) -> l
     return content
 
 
-def main_text(page: str, shapes: dict[tuple[int, int, bool], float]) -> str:
+def main_text(page: str) -> str:
     """The content blocks of a page, one to a line."""
     blocks = text_blocks(page)
     evidence = []
     for block in blocks:
-        shape = shapes.get(block.shape(), -0.1)
         certain = block.named and block.sure >= NAMED
-        evidence.append(NAMED * block.named if certain else block.sure * block.named + shape)
+        evidence.append(NAMED * block.named if certain else block.sure * block.named + block.looks())
     ties = [
         (i, i + 1, SAME_PARENT if a.parent == b.parent and a.named == b.named else NEXT_PARENT)
         for i, (a, b) in enumerate(zip(blocks, blocks[1:]))
@@ -269,34 +286,10 @@ def main_text(page: str, shapes: dict[tuple[int, int, bool], float]) -> str:
         if (before := last_of.get(block.parent, i)) < i - 1:
             ties.append((before, i, NEXT_PARENT))
         last_of[block.parent] = i
-    return "\n".join(b.text for b, kept in zip(blocks, content_side(evidence, ties)) if kept)
-
-
-def learn_shapes(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> dict[tuple[int, int, bool], float]:
-    """How much more often a shape is content than boilerplate (log odds, at most 2 either way).
-
-    Learned from blocks whose elements name their purpose.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            named = [b for page in batch["html"].to_pylist() for b in text_blocks(page or "") if b.named]
-            columns = [list(c) for c in zip(*((*b.shape(), b.named > 0) for b in named))] or [[]] * 4
-            kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.bool_()]
-            names = ["size", "links", "ended", "content"]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
-
-    rank = F.xxhash64("page_id")
-    share = max_pages / max(1, pages.count())
-    sample = pages if share >= 1 else pages.filter(F.pmod(rank, F.lit(1_000_000)) < int(share * 1_000_000))
-    counts = (
-        sample.select("html").mapInArrow(count, "size bigint, links bigint, ended boolean, content boolean")
-        .groupBy("size", "links", "ended")
-        .agg(F.count_if("content").alias("content"), F.count_if(~F.col("content")).alias("other"))
-        .collect()  # a row per shape: 90 at most
-    )
-    odds = {(r["size"], r["links"], r["ended"]): math.log((r["content"] + 1) / (r["other"] + 1)) for r in counts}
-    return {shape: max(-2.0, min(2.0, value)) for shape, value in odds.items()}
+    kept = content_side(evidence, ties)
+    if not any(kept):  # all there is may be a few words
+        kept = [block.named == 0 and block.looks() >= SCRAP for block in blocks]
+    return "\n".join(block.text for block, stays in zip(blocks, kept) if stays)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -306,11 +299,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     blocks are joined by line breaks. NULL pages count as empty. Pages broken off in the
     middle are read as far as they go. Repeated rows are extracted each.
     """
-    shapes = learn_shapes(pages)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page or "", shapes) for page in batch["html"].to_pylist()]
+            texts = [main_text(page or "") for page in batch["html"].to_pylist()]
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     return pages.select(F.col("page_id").cast("bigint"), "url", "html").mapInArrow(

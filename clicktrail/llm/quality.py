@@ -23,6 +23,8 @@ TRAINING_DOCUMENTS = 20_000
 TREES = 12
 DEPTH = 3
 L1_PENALTY = 0.002
+#: A character that is no part of words, numbers or their punctuation.
+SYMBOL = "[^\\s\\p{L}0-9.,;:'\"?()-]"
 
 
 def statistics(text: Column) -> dict[str, Column]:
@@ -37,9 +39,9 @@ def statistics(text: Column) -> dict[str, Column]:
         "letters": letters / length,
         "digits": F.regexp_count(text, F.lit("[0-9]")) / length,
         "word_length": length / tokens / 20,
-        "symbol_words": F.regexp_count(text, F.lit("[^\\s\\p{L}0-9.,;:'\"?()-]{2,}(?=\\s|$)")) / tokens,
-        "lone_symbols": F.regexp_count(text, F.lit("\\s[^\\s\\p{L}0-9]+(?=\\s)")) / tokens,
-        "repeated_words": F.regexp_count(text, F.lit("(?<!\\S)(\\S++)(?=\\s+\\1(?!\\S))")) / tokens,
+        "symbol_words": F.regexp_count(text, F.lit(f"(?<!{SYMBOL}){SYMBOL}{{2,}}+(?=\\s|$)")) / tokens,
+        "lone_symbols": F.regexp_count(text, F.lit("\\s[^\\s\\p{L}0-9]++(?=\\s)")) / tokens,
+        "repeated_words": F.regexp_count(text, F.lit("(?<!\\S)(\\S++)(?=\\s++\\1(?!\\S))")) / tokens,
         "sentence_ends": F.regexp_count(text, F.lit("[.!?](?=\\s|$)")) / tokens,
     }
 

@@ -22,6 +22,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.llm.common import stored
+
 #: How keys of well-known issuers start.
 ISSUED = re.compile(
     r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsur]_[A-Za-z0-9]{20}|github_pat_|glpat-|[prs]k_(?:live|test)_|sk-[A-Za-z0-9]"
@@ -45,6 +47,10 @@ CREDENTIAL = re.compile(
     r"(?:bearer[ \t]+|basic[ \t]+)?|\bbearer[ \t]+",
     re.IGNORECASE,
 )
+#: What follows a name with a value, right after the whole word.
+GIVES_VALUE = re.compile(r"""["'\]]*[ \t]*[=:>]""")
+NAME_REST = re.compile(r"[\w.-]*")
+LONGEST_CREDENTIAL = 12
 #: The value: all between quotes or tags, or up to white space, without the punctuation of the sentence.
 VALUE = re.compile(
     r"""\"((?:[^"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|(?<=[^=]>)([^<>\n]+)(?=</)"""
@@ -64,7 +70,11 @@ NUMBERS = ["length", "digits", "changes", "distinct", "covered", "named", "issue
 
 
 def frequent_words(documents: DataFrame, most: int = DICTIONARY_WORDS) -> list[str]:
-    """The corpus's own dictionary, counted over all documents."""
+    """The corpus's own dictionary of about `most` words, counted over all documents.
+
+    Only these words reach the driver. Of the least frequent ones that still have room, a
+    hash draws as many as fit.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,8 +85,23 @@ def frequent_words(documents: DataFrame, most: int = DICTIONARY_WORDS) -> list[s
                         seen[word] = seen.get(word, 0) + 1
             yield pa.record_batch([pa.array(seen, pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
-    counts = documents.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row["word"] for row in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+    counts = stored(
+        documents.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")),
+        "word-counts",
+    )
+    # How many words are about as frequent; a few hundred levels cover any corpus.
+    level = F.floor(16 * F.log2("n"))
+    left, levels = most, {row.level: row["count"] for row in counts.groupBy(level.alias("level")).count().collect()}
+    lowest = None
+    for lowest in sorted(levels, reverse=True):
+        if levels[lowest] >= left:
+            break
+        left -= levels[lowest]
+    if lowest is None:
+        return []
+    drawn = F.pmod(F.xxhash64("word"), F.lit(levels[lowest])) < left
+    words = counts.filter((level > lowest) | ((level == lowest) & drawn))
+    return sorted(row["word"] for row in words.select("word").collect())
 
 
 def credential_values(text: str) -> Iterator[tuple[int, int]]:
@@ -90,11 +115,21 @@ def credential_values(text: str) -> Iterator[tuple[int, int]]:
         while at >= 0:
             places.append(at)
             at = lower.find(word, at + 1)
-    reached = 0
+    reached, word_end, gives = 0, 0, False
     for at in sorted(places):
-        if at >= reached and (name := CREDENTIAL.match(text, at)) and (value := VALUE.match(text, name.end())):
-            start, reached = value.span(value.lastindex)
-            yield start, reached
+        if at < reached:
+            continue
+        if at >= word_end:
+            word_end = NAME_REST.match(text, at).end()
+            gives = GIVES_VALUE.match(text, word_end) is not None
+        if not gives and word_end - at > LONGEST_CREDENTIAL:
+            continue
+        if name := CREDENTIAL.match(text, at):
+            if value := VALUE.match(text, name.end()):
+                start, reached = value.span(value.lastindex)
+                yield start, reached
+            else:
+                reached = word_end  # the rest of the word has the same missing value
 
 
 def candidates_in(text: str) -> list[tuple[int, str, bool]]:
