@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +16,8 @@ from clicktrail.session import fresh_path
 LARGE_GROUPS = 1_000
 #: Where this process has written the tables that `stored` returned.
 WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+#: The same paths, of tables written by this thread, as long as the tables are there.
+OWN = threading.local()
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -27,12 +31,29 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     df.write.parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     WRITTEN[table] = path
+    OWN.paths = [*getattr(OWN, "paths", []), path]
     return table
 
 
 def discard(table: DataFrame) -> None:
     """Remove the files of a table that `stored` returned, once nothing reads it any more."""
-    remove_own_output(table.sparkSession, WRITTEN.pop(table))
+    path = WRITTEN.pop(table)
+    remove_own_output(table.sparkSession, path)
+    OWN.paths = [other for other in OWN.paths if other != path]
+
+
+def keep_only(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A function that takes a stored table and removes all others this thread has stored from now on."""
+    before = set(getattr(OWN, "paths", []))
+
+    def keep(table: DataFrame) -> DataFrame:
+        for path in OWN.paths:
+            if path not in before and path != WRITTEN[table]:
+                remove_own_output(spark, path)
+        OWN.paths = [path for path in OWN.paths if path in before or path == WRITTEN[table]]
+        return table
+
+    return keep
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:

@@ -7,17 +7,21 @@ the documents. A hit fixes where the window would have to start; length and
 position rule out those that would stick out of the document, and the rest are
 compared word for word.
 
-The benchmark's windows are taken to the documents in blocks of bounded size, so
-documents are never shuffled and a benchmark of any size fits.
+The benchmark's windows are taken to the documents in blocks of bounded size, so a
+benchmark of any size fits. A block writes only what it found; the last one adds that to
+its own finds. With one block documents are never shuffled.
 """
 
 from __future__ import annotations
 
+import functools
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.llm.common import stored, text_bytes
@@ -132,6 +136,21 @@ def search(documents: DataFrame, index: dict) -> DataFrame:
     return documents.mapInArrow(find, documents.schema)
 
 
+FINDS = "text_key string, hits binary, items array<string>"
+
+
+def text_key(text: str) -> Column:
+    """Equal texts have equal finds."""
+    return F.sha2(F.coalesce(F.col(text), F.lit("")), 256).alias("text_key")
+
+
+def merged_finds(finds: pd.DataFrame) -> pd.DataFrame:
+    """What several blocks found in one text; copies of a text repeat what they found."""
+    hits = functools.reduce(np.bitwise_or, (np.frombuffer(h, "u1") for h in finds["hits"]))
+    items = sorted(set().union(*finds["items"]))
+    return pd.DataFrame({"text_key": finds["text_key"][:1], "hits": [hits.tobytes()], "items": [items]})
+
+
 def contaminated_words(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """Every document row with the words that benchmark windows cover.
 
@@ -147,11 +166,21 @@ def contaminated_words(documents: DataFrame, benchmark: DataFrame, window_words:
         F.array().cast("array<string>").alias("items"),
     )
     windows = stored(item_windows(benchmark, window_words), "benchmark-windows")
-    blocks = -(-windows.count() // BLOCK_WINDOWS)
-    for block in range(max(1, blocks)):
-        own = F.pmod(F.xxhash64("item_id", "window"), F.lit(max(1, blocks))) == block
+    blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
+    finds = []
+    for block in range(blocks):
+        own = F.pmod(F.xxhash64("item_id", "window"), F.lit(blocks)) == block
         index = prefix_index(windows.filter(own).collect(), found)
-        found = search(found if block == 0 else stored(found, "decontamination-block"), index)
+        if block < blocks - 1:
+            hit = search(found, index).filter(F.size("items") > 0)
+            finds.append(stored(hit.select(text_key("document.text"), "hits", "items"), "benchmark-finds"))
+    if finds:
+        known = functools.reduce(DataFrame.unionByName, finds).groupBy("text_key").applyInPandas(merged_finds, FINDS)
+        texts = found.select("document", text_key("document.text"))
+        found = texts.join(known, "text_key", "left").select(
+            "document", F.coalesce("hits", F.lit(b"")).alias("hits"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
+        )
+    found = search(found, index)
     hit = F.octet_length(F.translate(F.col("hits").cast("string"), "\0", ""))
     return found.select(
         "document",

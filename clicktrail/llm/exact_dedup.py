@@ -1,15 +1,17 @@
 """Exact duplicates found by content-defined chunk recipes.
 
 A text is cut where its content says so: at the first sentence end after
-`MIN_CHUNK` characters, or at `MAX_CHUNK`. Each chunk becomes an identifier, the
-SHA-256 digest of its bytes, so two identifiers agree only if the chunks do. The
-ordered list of identifiers is the document's recipe, 32 bytes for one to
-several thousand characters, and documents are equal when their recipes are.
-Only recipes are shuffled; texts never leave the task that reads them.
+`MIN_CHUNK` characters, or at `MAX_CHUNK`. Chunks are deduplicated by the SHA-256 digest
+of their bytes, and each distinct chunk gets a short identifier, verified to stand for
+no other. The ordered list of identifiers is the document's recipe, 8 bytes for one to
+several thousand characters, and documents are equal when their recipes are. Only
+digests and recipes are shuffled; texts never leave the task that reads them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +27,30 @@ def chunks(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(cut), F.lit(0))
 
 
-def recipe(text: Column) -> Column:
-    """The ordered identifiers of a text's chunks; an empty text has none."""
+def chunk_digests(text: Column) -> Column:
+    """The digests of a text's chunks, in order; an empty text has none."""
     return F.transform(chunks(text), lambda chunk: F.unhex(F.sha2(chunk, 256)))
 
 
+def distinct_chunks(digests: DataFrame, identifier: Callable[[Column], Column]) -> DataFrame:
+    """Each distinct chunk once: identifier, digest, and whether no other chunk has its identifier."""
+    chunk = digests.select(F.explode("digests").alias("digest")).select(identifier(F.col("digest")).alias("identifier"), "digest")
+    return chunk.groupBy("identifier").agg(
+        F.min("digest").alias("digest"), (F.min("digest") == F.max("digest")).alias("verified")
+    )
+
+
+def recipes(digests: DataFrame, identifier: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
+    """The rows with `recipe`, their chunks' verified identifiers, in place of `digests`.
+
+    Should any two chunks share an identifier, which takes billions of chunks, digests
+    stand for themselves.
+    """
+    verified = distinct_chunks(digests, identifier).filter(~F.col("verified")).isEmpty()
+    short = F.transform("digests", lambda digest: identifier(digest)) if verified else F.col("digests")
+    return digests.withColumn("recipe", short).drop("digests")
+
+
 def exact_duplicates(documents: DataFrame) -> DataFrame:
     """One row per document: the document that stays in its place, and the size of its group.
 
@@ -42,17 +63,18 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     prepared = documents.select("doc_id", lower_ascii(text).alias("text"))
-    recipes = stored(
+    digests = stored(
         prepared.select(
-            "doc_id", F.sha2("text", 256).alias("text_sha256"), recipe(F.col("text")).alias("recipe")
+            "doc_id", F.sha2("text", 256).alias("text_sha256"), chunk_digests(F.col("text")).alias("digests")
         ),
-        "chunk-recipes",
+        "chunk-digests",
     )
+    listed = recipes(digests)
     groups = stored(
-        recipes.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
+        listed.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
         "recipe-groups",
     )
-    return join_groups(recipes, groups, "recipe", "group_size").select(
+    return join_groups(listed, groups, "recipe", "group_size").select(
         "doc_id",
         "keep_id",
         "group_size",

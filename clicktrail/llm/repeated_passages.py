@@ -147,7 +147,7 @@ def anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Reco
         sent, marked = sent[by := np.argsort(sent)], marked[by]
         place = ((hashes[sent] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype("i4")
         rows = list(packed(docs, doc[sent], hashes[sent].astype("u4"), marked, place))
-        rows += packed(docs, doc[shared], None, positions[shared], (doc[shared] % buckets).astype("i4"))
+        rows += packed(docs, doc[shared], None, positions[shared], (docs[doc[shared], 0] % buckets).astype("i4"))
         yield batch_of(rows)
 
 
@@ -190,7 +190,7 @@ def windows(batches: Iterator[pa.RecordBatch], buckets: int, size: int) -> Itera
         sent, settled = np.flatnonzero(~later), np.flatnonzero(later)
         place = ((hashes["high"][sent] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype("i4")
         rows = list(packed(docs, doc[sent], hashes[sent], starts[sent], place))
-        rows += packed(docs, doc[settled], None, starts[settled], (doc[settled] % buckets).astype("i4"))
+        rows += packed(docs, doc[settled], None, starts[settled], (docs[doc[settled], 0] % buckets).astype("i4"))
         yield batch_of(rows)
 
 
@@ -258,11 +258,13 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 13) -> Da
     )
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
+    tasks = max(buckets, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def matched(hashed: DataFrame, match: Callable[[pd.DataFrame, int], pd.DataFrame]) -> DataFrame:
         """The positions that `match` finds among equal hashes, by document."""
-        found = hashed.groupBy("bucket").applyInPandas(lambda group: match(group, buckets), PACKED)
-        return found.groupBy("bucket").applyInPandas(by_document, POSITIONS)
+        dealt = hashed.repartition(tasks, "bucket")
+        found = dealt.groupBy("bucket").applyInPandas(lambda group: match(group, buckets), PACKED)
+        return found.repartition(tasks, "bucket").groupBy("bucket").applyInPandas(by_document, POSITIONS)
 
     shared = matched(docs.mapInArrow(lambda batches: anchors(batches, buckets), PACKED), shared_anchors)
     around = docs.join(shared, "key").mapInArrow(lambda batches: windows(batches, buckets, window_words), PACKED)

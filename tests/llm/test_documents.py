@@ -9,7 +9,9 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clicktrail.llm import common, decontaminate, exact_dedup, licences, packing, repeated_passages, simhash, token_edits
 from clicktrail.llm.bpe import PieceEncoder, token_ranks
@@ -198,8 +200,10 @@ def test_token_trees_under_random_edits():
     parts = ["a", "the", " ", "  ", "\n", "\t", "\x1c", "\x85", "é", "12", "'s", "!", "<|endoftext|>", "word ", "\r\n"]
     for _ in range(300):
         text = "".join(rnd.choice(parts) for _ in range(rnd.randrange(400)))
-        tree = token_edits.TokenTree(encoder, text)
-        for _ in range(4):
+        tree = token_edits.TokenTree.of_text(encoder, text)
+        for turn in range(6):
+            if turn == 3:  # kept and read again
+                tree = token_edits.TokenTree(encoder, tree.leaves())
             start, new = rnd.randrange(len(text) + 1), "".join(rnd.choice(parts) for _ in range(rnd.randrange(5)))
             end = min(len(text), start + rnd.randrange(30))
             text = text[:start] + new + text[end:]
@@ -207,6 +211,55 @@ def test_token_trees_under_random_edits():
             assert tree.n_tokens == len(encoder.encoding.encode_ordinary(text))
 
 
+def test_kept_trees_encode_only_what_a_later_round_touches(spark, documents, texts, nothing):
+    encoder = PieceEncoder(token_ranks())
+    trees = token_edits.token_trees(documents)
+    now = {i: t or "" for i, t in texts.items()}
+    for start, end, new in ((3, 9, "new words "), (40, 40, " x" * 5_000), (45, 60, "")):
+        edits = F.array(F.struct(F.lit(start).alias("start"), F.lit(end).alias("end"), F.lit(new).alias("text")))
+        trees = token_edits.edit_token_trees(trees.withColumn("edits", edits))
+        now = {i: t[:start] + new + t[end:] for i, t in now.items()}
+        for row in trees.collect():
+            assert "".join(leaf.text for leaf in row.leaves) == now[row.doc_id]
+            assert row.n_tokens == sum(leaf.n_tokens for leaf in row.leaves) == len(encoder.encoding.encode_ordinary(now[row.doc_id]))
+    assert all(r.n_chars_encoded < 3_000 for r in trees.collect())  # the inserted 10,000 characters were cut up
+    assert token_edits.token_trees(nothing).isEmpty()
+
+
+def test_token_counts_under_edits(spark, documents, texts, nothing):
+    encoder = PieceEncoder(token_ranks())
+    edits = "array(struct(2L AS start, 5L AS end, 'new' AS text), NULL, struct(900000L AS start, NULL AS end, ' end' AS text))"
+    found = token_edits.count_tokens_under_edits(documents.selectExpr("*", f"{edits} AS edits"))
+    for row in found.collect():
+        text = texts[row.doc_id] or ""
+        edited = text[:2] + "new" + text[5:] + " end"
+        counts = [len(encoder.encoding.encode_ordinary(t)) for t in (text, edited)]
+        assert [row.n_edits, row.n_tokens_before, row.n_tokens] == [2, *counts]
+    assert token_edits.count_tokens_under_edits(nothing.selectExpr("*", "NULL AS edits")).isEmpty()
+
+
+def test_chunks_are_stored_once_under_verified_identifiers(spark, documents, texts):
+    digests = documents.select("doc_id", exact_dedup.chunk_digests(F.coalesce("text", F.lit(""))).alias("digests"))
+    distinct = {bytes(d) for row in digests.collect() for d in row.digests}
+    table = exact_dedup.distinct_chunks(digests, F.xxhash64).collect()
+    assert len(table) == len(distinct) == len({row.identifier for row in table}) and all(row.verified for row in table)
+
+    def few(digest):  # identifiers that many chunks share
+        return F.xxhash64(digest) % 3
+
+    assert not all(row.verified for row in exact_dedup.distinct_chunks(digests, few).collect())
+    for identifier in (F.xxhash64, few):
+        listed = {row.doc_id: str(row.recipe) for row in exact_dedup.recipes(digests, identifier).collect()}
+        assert len(set(listed.values())) == len({t or "" for t in texts.values()})
+
+
+def test_settled_rows_use_all_buckets():
+    rows = [(key, 1, " ".join(f"w{i}" for i in range(40)).encode()) for key in range(50)]
+    batch = pa.record_batch([pa.array(c) for c in zip(*rows)], ["key", "rank", "text"])
+    sent = pa.Table.from_batches(repeated_passages.anchors(iter([batch, batch.slice(0, 10)]), 50)).to_pydict()
+    assert {b for b, hashes in zip(sent["bucket"], sent["hashes"]) if not hashes} == set(range(50))
+
+
 def test_licence_phrases_and_notices(spark, nothing):
     rows = [(1, "x Licensed under the Apache License, Version 2.0. y"), (2, "MIT license or cc-by"), (3, None), (4, "the")]
     found = {r.doc_id: r for r in licences.licence_notices(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
