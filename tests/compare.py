@@ -9,7 +9,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("click_events", "click_lines", "click_feed")
+TABLES = ("click_events", "click_lines", "click_feed", "click_journeys")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
