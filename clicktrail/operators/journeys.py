@@ -92,20 +92,34 @@ def action_transitions(events: DataFrame) -> DataFrame:
 
 
 def rolling_active_users(events: DataFrame) -> DataFrame:
-    """Per day with events: users active on it, in the 7 and in the 30 days that end with it."""
+    """Per day with events: users active on it, in the 7 and in the 30 days that end with it.
+
+    An active day makes its user count until the span runs out or the next active day
+    takes over. So each one adds a user on its own day and takes one off later, and the
+    users of a day are the running total of these changes.
+    """
     active = events.filter(F.col("user_id") != DEFAULT_USER).select("event_date", "user_id").distinct()
-    days = active.select(F.col("event_date").alias("day")).distinct()
-    ago = F.explode(F.sequence(F.lit(0), F.lit(29))).alias("ago")
-    spans = active.select("user_id", "event_date", ago).select(
-        "user_id", "ago", F.date_add("event_date", F.col("ago")).alias("day")
-    )
-    latest = spans.join(days, "day").groupBy("day", "user_id").agg(F.min("ago").alias("ago"))
-    counted = latest.groupBy("day").agg(
-        F.count_if(F.col("ago") == 0).alias("daily_users"),
-        F.count_if(F.col("ago") < 7).alias("weekly_users"),
-        F.count(F.lit(1)).alias("monthly_users"),
+    following = F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
+
+    def leaves(span: int):
+        return F.least(F.date_add("event_date", span), F.col("next"))  # without a next day, the span alone counts
+
+    spans = {"daily": 1, "weekly": 7, "monthly": 30}
+    joined = F.struct(F.col("event_date").alias("day"), *[F.lit(1).alias(name) for name in spans])
+    left = [
+        F.struct(leaves(span).alias("day"), *[F.lit(-1 if name == other else 0).alias(other) for other in spans])
+        for name, span in spans.items()
+    ]
+    changes = (
+        active.withColumn("next", following)
+        .select(F.explode(F.array(joined, *left)).alias("change"))
+        .groupBy("change.day")
+        .agg(*[F.sum(f"change.{name}").alias(name) for name in spans], F.max("change.daily").alias("is_active"))
     )
-    return counted.select(
-        F.col("day").alias("event_date"), "daily_users", "weekly_users", "monthly_users",
+    # A row or two per day from here on.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    users = changes.select("day", "is_active", *[F.sum(name).over(so_far).alias(f"{name}_users") for name in spans])
+    return users.filter("is_active = 1").select(
+        F.col("day").alias("event_date"), *[f"{name}_users" for name in spans],
         (F.col("daily_users") / F.col("monthly_users")).alias("stickiness"),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,3 +53,14 @@ def test_rolling_users(events):
     assert rows_of(journeys.rolling_active_users(events)) == {
         ("2026-10-01", 1, 1, 1, 1.0), ("2026-10-02", 2, 2, 2, 1.0), ("2026-10-09", 1, 1, 3, 1 / 3)
     }
+
+
+def test_rolling_users_by_plain_counts(spark):
+    rnd = random.Random(3)
+    first = dt.date(2026, 10, 1)
+    active = {(f"u{rnd.randrange(12)}", first + dt.timedelta(rnd.choice([0, 1, 5, 6, 7, 8, 29, 30, 31, 60, 90, -400]))) for _ in range(70)}
+    want = set()
+    for day in {day for _, day in active}:
+        daily, weekly, monthly = (len({u for u, d in active if 0 <= (day - d).days < span}) for span in (1, 7, 30))
+        want.add((str(day), daily, weekly, monthly, daily / monthly))
+    assert rows_of(journeys.rolling_active_users(spark.createDataFrame(list(active) * 2, "user_id string, event_date date"))) == want
