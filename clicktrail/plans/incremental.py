@@ -12,6 +12,7 @@ a retried step replaces the partitions it wrote instead of adding to them.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 
 from clicktrail.functions.time import parse_event_time
 from clicktrail.operators import clean, metrics
-from clicktrail.plans.etl import remove_own_output, path_exists
+from clicktrail.plans.etl import has_data, path_exists, remove_own_output
 from clicktrail.plans.landing import CSV_SCAN_SQL
 from clicktrail.plans.reports import DAILY_ACTIVITY_SQL
 from clicktrail.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
@@ -59,6 +60,7 @@ def _raw_store_schema(partition: T.StructField) -> T.StructType:
 
 
 DAILY_RAW_SCHEMA = _raw_store_schema(T.StructField("landing_date", T.DateType()))
+LANDED_SCHEMA = T.StructType([*LINES_SCHEMA.fields, T.StructField("landing_date", T.DateType())])
 INGEST_RAW_SCHEMA = _raw_store_schema(T.StructField("load", T.IntegerType()))
 
 
@@ -72,7 +74,7 @@ def _dates(df: DataFrame, col: str) -> list:
     return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
 
-def _refresh_days(
+def refresh_days(
     spark: SparkSession,
     raw_store: str,
     store_schema: T.StructType,
@@ -116,23 +118,34 @@ class DailyStore:
         return f"{self.root}/daily_activity"
 
 
-def load_landing_date(spark: SparkSession, store: DailyStore, day) -> None:
+def store_raw_rows(spark: SparkSession, raw: DataFrame, path: str, day: dt.date) -> list[dt.date]:
+    """Add a landing date's rows to a raw store, replacing those of an earlier try; return the days they touch."""
+    dated = _with_raw_date(raw).withColumn("landing_date", F.lit(day))
+    _overwrite_partitions(dated, path, ["raw_date", "landing_date"])
+    if not has_data(spark, path):
+        return []
+    stored = spark.read.schema(DAILY_RAW_SCHEMA).parquet(path)
+    return _dates(stored.filter(F.col("landing_date") == F.lit(day)), "raw_date")
+
+
+def stage_by_landing_date(spark: SparkSession, lines: DataFrame, path: str) -> list[dt.date]:
+    """Write landed lines in one folder per landing date, so that each load reads its own; return the dates."""
+    landing_date = F.coalesce(landed.landing_date("file_name"), F.lit(UNDATED).cast("date"))
+    lines.withColumn("landing_date", landing_date).write.mode("overwrite").partitionBy("landing_date").parquet(path)
+    return _dates(spark.read.schema(LANDED_SCHEMA).parquet(path), "landing_date")
+
+
+def lines_landed_on(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
+    """The staged lines of one landing date."""
+    staged = spark.read.schema(LANDED_SCHEMA).parquet(path)
+    return staged.filter(F.col("landing_date") == F.lit(day)).select(*LINES_SCHEMA.fieldNames())
+
+
+def load_landing_date(spark: SparkSession, store: DailyStore, day: dt.date) -> None:
     """Load the files of one landing date and replace the daily rows of the dates they touch."""
-    lines = (
-        spark.read.schema(T.StructType(LINES_SCHEMA.fields + [T.StructField("landing_date", T.DateType())]))
-        .option("basePath", store.landed)
-        .parquet(store.landed)
-        .filter(F.col("landing_date") == F.lit(day))
-        .select("file_name", "line_no", "line")
-    )
-    raw = _with_raw_date(landed.csv_scan(lines)).withColumn("landing_date", F.lit(day))
-    _overwrite_partitions(raw, store.raw, ["raw_date", "landing_date"])
-    stored = spark.read.schema(DAILY_RAW_SCHEMA).parquet(store.raw).filter(
-        F.col("landing_date") == F.lit(day)
-    )
-    touched = _dates(stored, "raw_date")
-    _refresh_days(
-        spark, store.raw, DAILY_RAW_SCHEMA, touched, store.daily,
+    rows = landed.csv_scan(lines_landed_on(spark, store.landed, day))
+    refresh_days(
+        spark, store.raw, DAILY_RAW_SCHEMA, store_raw_rows(spark, rows, store.raw, day), store.daily,
         lambda rows: metrics.daily_activity(clean.clean_events(rows), sort=False),
     )
 
@@ -140,16 +153,11 @@ def load_landing_date(spark: SparkSession, store: DailyStore, day) -> None:
 def backfill_daily_by_landing_date(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Load landed files one landing date at a time, in date order; return the daily table.
 
-    The lines are first staged partitioned by landing date, so each step reads
-    only its own files. Files whose path names no date are loaded first, together. After each step the daily table holds, for every date
-    touched so far, the daily activity of all lines landed so far.
+    Files whose path names no date are loaded first, together. After each step the daily
+    table holds, for every date touched so far, the daily activity of all lines landed so far.
     """
     store = DailyStore(root.rstrip("/"))
-    landing_date = F.coalesce(landed.landing_date("file_name"), F.lit(UNDATED).cast("date"))
-    staged = lines.withColumn("landing_date", landing_date)
-    staged.write.mode("overwrite").partitionBy("landing_date").parquet(store.landed)
-    landed_schema = T.StructType(list(LINES_SCHEMA.fields) + [T.StructField("landing_date", T.DateType())])
-    for day in _dates(spark.read.schema(landed_schema).parquet(store.landed), "landing_date"):
+    for day in stage_by_landing_date(spark, lines, store.landed):
         load_landing_date(spark, store, day)
     return read_daily(spark, store.daily)
 
@@ -225,7 +233,7 @@ def ingest_new_files(
     step("raw")
     stored = spark.read.schema(INGEST_RAW_SCHEMA).parquet(store.raw)
     touched = _dates(stored.filter(F.col("load") == load), "raw_date")
-    _refresh_days(spark, store.raw, INGEST_RAW_SCHEMA, touched, store.cleaned, clean.clean_events)
+    refresh_days(spark, store.raw, INGEST_RAW_SCHEMA, touched, store.cleaned, clean.clean_events)
     step("cleaned")
     ledger = new_files.select("file_name", F.lit(load).alias("load"), F.current_timestamp().alias("loaded_at"))
     ledger.write.mode("append").parquet(store.ledger)

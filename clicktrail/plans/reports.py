@@ -7,11 +7,13 @@ DuckDB SQL over a view named `click_events`; tests run both and compare.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktrail.functions.bands import price_category, session_category
 from clicktrail.functions.time import event_time_parts, parse_event_time
-from clicktrail.operators import approx, behaviour, clean, graph, metrics, quality, sampling, spellings
+from clicktrail.operators import approx, behaviour, clean, forecast, graph, metrics, quality, sampling, spellings
 from clicktrail.sources.tables import click_events
 
 
@@ -623,6 +625,12 @@ def region_hour_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
+def hourly_traffic_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected events per region and hour of the week from 24 October, from the hours before it."""
+    hours = metrics.activity_by_region_hour(_cleaned(spark, base_dir), sort=False)
+    return forecast.hourly_traffic_forecast(hours, dt.date(2026, 10, 24))
+
+
 # --- approximate aggregates, samples and graphs -----------------------------
 
 
