@@ -1,4 +1,4 @@
-"""How users move through the shop: visits, transitions, and products seen together.
+"""How users move through the shop: transitions, and products seen together.
 
 All take cleaned events. A session is everything under one session_id, however long
 it pauses; events without one are left out.
@@ -11,28 +11,8 @@ from pyspark.sql import functions as F
 
 from clicktrail.schema import DEFAULT_USER
 
-#: A longer pause than this many seconds starts a new visit.
-VISIT_GAP = 1800
-
-
-def session_gaps(events: DataFrame) -> DataFrame:
-    """Visits per day: sessions split at pauses of more than half an hour, counted on the day they start."""
-    in_order = Window.partitionBy("session_id").orderBy("event_timestamp")
-    pause = F.timestamp_diff("MICROSECOND", F.lag("event_timestamp").over(in_order), F.col("event_timestamp"))
-    starts = F.when(pause.isNull() | (pause > VISIT_GAP * 1_000_000), 1).otherwise(0)
-    numbered = (
-        events.filter("session_id IS NOT NULL")
-        .select("session_id", "event_timestamp", "event_date", starts.alias("starts"))
-        .withColumn("visit", F.sum("starts").over(in_order))
-    )
-    visits = numbered.groupBy("session_id", "visit").agg(
-        F.min("event_date").alias("visit_date"), F.count(F.lit(1)).alias("events")
-    )
-    return visits.groupBy("visit_date").agg(
-        F.count(F.lit(1)).alias("visits"),
-        F.count_distinct("session_id").alias("sessions"),
-        F.sum("events").alias("events"),
-    )
+#: Products of a session that one task pairs with the others.
+PRODUCTS_AT_ONCE = 1000
 
 
 def product_view_to_purchase(events: DataFrame) -> DataFrame:
@@ -61,9 +41,16 @@ def also_viewed_products(events: DataFrame, most: int = 10) -> DataFrame:
         .select("session_id", "product_id")
         .distinct()
     )
-    others = views.withColumnRenamed("product_id", "other_product_id")
+    # A session with many products is cut into parts, each paired with all of it in a task of its own.
+    parts = F.ceil(F.count(F.lit(1)) / PRODUCTS_AT_ONCE).cast("int")
+    sized = views.join(views.groupBy("session_id").agg(parts.alias("parts")), "session_id")
+    own = sized.select("session_id", "product_id", F.pmod(F.hash("product_id"), "parts").alias("part"))
+    others = sized.select(
+        "session_id", F.col("product_id").alias("other_product_id"),
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+    )
     pairs = (
-        views.join(others, "session_id")
+        own.join(others, ["session_id", "part"])
         .filter("product_id <> other_product_id")
         .groupBy("product_id", "other_product_id")
         .agg(F.count(F.lit(1)).alias("shared_sessions"))
@@ -78,14 +65,32 @@ def also_viewed_products(events: DataFrame, most: int = 10) -> DataFrame:
 
 
 def action_transitions(events: DataFrame) -> DataFrame:
-    """How often each action directly follows another within a session, and its share of what follows."""
-    in_order = Window.partitionBy("session_id").orderBy("event_timestamp", "action")
-    pairs = (
+    """How often each action directly follows another within a session, and its share of what follows.
+
+    Events are put in order within each hour of a session, and an hour's last action is then
+    followed by the first of the session's next hour. So no task sorts all events of a session
+    that holds a large share of them. Equal actions of one second are counted before.
+    """
+    steps = (
         events.filter("session_id IS NOT NULL AND action IS NOT NULL")
-        .select("action", F.lead("action").over(in_order).alias("next_action"))
-        .filter("next_action IS NOT NULL")
+        .groupBy("session_id", F.date_trunc("hour", "event_timestamp").alias("hour"), "event_timestamp", "action")
+        .agg(F.count(F.lit(1)).alias("repeats"))
+        .repartition("session_id", "hour")
+    )
+    in_hour = Window.partitionBy("session_id", "hour").orderBy("event_timestamp", "action")
+    place = F.struct("event_timestamp", "action")
+    hours = steps.groupBy("session_id", "hour").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    next_hour = F.lead("first.action").over(Window.partitionBy("session_id").orderBy("hour"))
+    one = F.lit(1).cast("long").alias("times")
+    found = (
+        steps.select("action", F.lead("action").over(in_hour).alias("next_action"), one)
+        .unionByName(hours.select(F.col("last.action").alias("action"), next_hour.alias("next_action"), one))
+        .unionByName(steps.select("action", F.col("action").alias("next_action"), (F.col("repeats") - 1).alias("times")))
+    )
+    pairs = (
+        found.filter("next_action IS NOT NULL AND times > 0")
         .groupBy("action", "next_action")
-        .agg(F.count(F.lit(1)).alias("transitions"))
+        .agg(F.sum("times").alias("transitions"))
     )
     share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("action"))
     return pairs.withColumn("share", share)

@@ -14,9 +14,8 @@ The `foreachBatch` sink
    survivors of its days;
 2. replaces those days in the survivor table and in every table made from it:
    cleaned events, late events and daily user totals;
-3. adds the user totals of all days up, one row per user and region;
-4. writes the daily and hourly rows whose closing time the arrivals have passed;
-5. records how far the arrivals are and which days are still open, last.
+3. writes the daily and hourly rows whose closing time the arrivals have passed;
+4. records how far the arrivals are and which days are still open, last.
 
 Merging a message twice changes nothing, so a batch replayed after a failure has
 no further effect. Merged days are written aside in full before they replace the
@@ -87,10 +86,6 @@ class FeedOutputs:
     def user_days(self) -> str:
         return f"{self.root}/user_totals_by_day"
 
-    @property
-    def user_totals(self) -> str:
-        return f"{self.root}/user_totals"
-
     @property
     def progress(self) -> str:
         return f"{self.root}/_progress"
@@ -201,6 +196,12 @@ def write_closed(spark: SparkSession, out: FeedOutputs, days: list[str], upto: d
     return [day for day in days if day > last_closed]
 
 
+def _totals() -> list[Column]:
+    """Totals of a user in a region, from single events or from the totals of days."""
+    sums = [F.sum(name).alias(name) for name in ("total_sessions", "total_time", "total_spent")]
+    return [*sums, F.max("last_event").alias("last_event")]
+
+
 def apply_batch(
     spark: SparkSession,
     out: FeedOutputs,
@@ -225,20 +226,12 @@ def apply_batch(
     step(batch_id, "events")
     events = _of_days(read_events(spark, out), days)
     _replace_days(events.filter(F.col("arrived_at") >= day_closes_at(F.col("event_date"))), out.late, days)
-    totals = [
-        F.sum("total_sessions").alias("total_sessions"),
-        F.sum("total_time").alias("total_time"),
-        F.sum("total_spent").alias("total_spent"),
-        F.max("last_event").alias("last_event"),
-    ]
     single = events.select(
         "user_id", "region", "event_date", F.lit(1).alias("total_sessions"),
         F.col("duration_sec").alias("total_time"), F.col("price").alias("total_spent"),
         F.col("event_timestamp").alias("last_event"),
     )
-    _replace_days(single.groupBy("user_id", "region", "event_date").agg(*totals), out.user_days, days)
-    by_day = _read(spark, out.user_days, f"{USER_TOTAL_SCHEMA}, event_date date")
-    by_day.groupBy("user_id", "region").agg(*totals).write.mode("overwrite").parquet(out.user_totals)
+    _replace_days(single.groupBy("user_id", "region", "event_date").agg(*_totals()), out.user_days, days)
     latest = _instant(merged.agg(F.unix_micros(F.max("arrived_at"))).first()[0])
     arrived = max([t for t in (arrived_before, latest) if t is not None], default=None)
     still_open = sorted({*open_days, *days})
@@ -322,5 +315,9 @@ def read_late_counts(spark: SparkSession, out: FeedOutputs) -> DataFrame:
 
 
 def read_user_totals(spark: SparkSession, out: FeedOutputs) -> DataFrame:
-    """Current totals, one row per (user, region)."""
-    return _read(spark, out.user_totals, USER_TOTAL_SCHEMA)
+    """Current totals, one row per (user, region), added up from those of the days.
+
+    A batch so has to write the totals of its own days only, however long the feed runs.
+    """
+    by_day = _read(spark, out.user_days, f"{USER_TOTAL_SCHEMA}, event_date date")
+    return by_day.groupBy("user_id", "region").agg(*_totals())

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from clicktrail.operators import journeys
+from clicktrail.operators import journeys, visits
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +33,7 @@ def rows_of(df) -> set:
 
 
 def test_visits_start_after_more_than_half_an_hour(events):
-    assert rows_of(journeys.session_gaps(events)) == {("2026-10-01", 1, 1, 2), ("2026-10-02", 2, 2, 4)}
+    assert rows_of(visits.visits_per_day(events)) == {("2026-10-01", 1, 1, 2), ("2026-10-02", 2, 2, 4)}
 
 
 def test_only_purchases_after_a_view_count(events):
@@ -64,3 +65,30 @@ def test_rolling_users_by_plain_counts(spark):
         daily, weekly, monthly = (len({u for u, d in active if 0 <= (day - d).days < span}) for span in (1, 7, 30))
         want.add((str(day), daily, weekly, monthly, daily / monthly))
     assert rows_of(journeys.rolling_active_users(spark.createDataFrame(list(active) * 2, "user_id string, event_date date"))) == want
+
+
+def test_long_sessions_by_plain_counts(spark, monkeypatch):
+    """One made-up session holds most events and products; its work is spread and the result the same."""
+    monkeypatch.setattr(journeys, "PRODUCTS_AT_ONCE", 4)
+    rnd = random.Random(5)
+    start = dt.datetime(2026, 10, 1, 22)
+    rows = [
+        (
+            rnd.choice(["big", "big", "big", "s1", "s2"]), rnd.choice(["view", "view", "click", "purchase", "Click"]),
+            start + dt.timedelta(seconds=rnd.choice([0, 1, 3599, 3600, 7200, 90_000]) + rnd.randrange(3)), f"p{rnd.randrange(15)}",
+        )
+        for _ in range(300)
+    ]
+    df = spark.createDataFrame(rows, "session_id string, action string, event_timestamp timestamp_ntz, product_id string")
+    follows, viewed = Counter(), {}
+    for session in {row[0] for row in rows}:
+        actions = [row[1] for row in sorted((r for r in rows if r[0] == session), key=lambda r: (r[2], r[1]))]
+        follows.update(zip(actions, actions[1:]))
+        viewed[session] = {row[3] for row in rows if row[0] == session and row[1] == "view"}
+    assert {tuple(r)[:3] for r in journeys.action_transitions(df).collect()} == {(*pair, n) for pair, n in follows.items()}
+    want = set()
+    for product in set().union(*viewed.values()):
+        shared = Counter(other for products in viewed.values() if product in products for other in products - {product})
+        best = sorted(shared.items(), key=lambda item: (-item[1], item[0]))[:10]
+        want |= {(product, other, rank, n) for rank, (other, n) in enumerate(best, 1)}
+    assert {tuple(r)[:4] for r in journeys.also_viewed_products(df).collect()} == want
