@@ -30,18 +30,16 @@ BOM = "﻿"
 
 
 def split_csv_line(line: Column | str) -> Column:
-    """Raw fields of a line as array<string>, quotes still in place."""
+    """Field texts of a line as array<string>: quotes resolved, an empty field NULL."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(c, F.lit(_FIELD), 0)
+    return F.transform(F.regexp_extract_all(c, F.lit(_FIELD), 0), _field_text)
 
 
-def _field_text(fields: Column, i: int) -> Column:
-    """The i-th field (0-based) with quotes resolved; '' and missing fields are NULL."""
-    raw = F.get(fields, i)
+def _field_text(raw: Column) -> Column:
+    """A field as it stands in the line, with its quotes resolved; '' is NULL."""
     enclosed = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
     inner = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')
-    text = F.when(enclosed, inner).otherwise(raw)
-    return F.when(text != "", text)
+    return F.when(enclosed, F.nullif(inner, F.lit(""))).when(raw != "", raw)
 
 
 def parse_csv_fields(fields: Column | str) -> dict[str, Column]:
@@ -54,7 +52,7 @@ def parse_csv_fields(fields: Column | str) -> dict[str, Column]:
     that does not parse.
     """
     arr = F.col(fields) if isinstance(fields, str) else fields
-    out = {name: _field_text(arr, i) for i, name in enumerate(RAW_COLUMNS)}
+    out = {name: F.get(arr, F.lit(i)) for i, name in enumerate(RAW_COLUMNS)}
     dur_txt, price_txt = out["duration_sec"], out["price"]
     out["duration_sec"] = F.when(dur_txt.rlike(_INTEGER), dur_txt.try_cast("int"))
     out["price"] = F.when(price_txt.rlike(_DECIMAL), price_txt.try_cast("double"))

@@ -37,17 +37,24 @@ def landing_date(file_name: Column | str = "file_name") -> Column:
     return F.try_to_date(folder, "yyyy-MM-dd")
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Every line, header and blank lines included, with its nine typed raw columns and a `_malformed` flag.
+
+    The fields come from generators, through which no filter is moved: each line is split
+    once, however many columns and conditions are built on its fields.
+    """
+    split = lines.select("file_name", "line_no", "line", F.explode(F.array(split_csv_line("line"))).alias("_split"))
+    fields = parse_csv_fields("_split")
+    return split.select("file_name", "line_no", "line", F.inline(F.array(F.struct(*[c.alias(n) for n, c in fields.items()]))))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Data lines with their nine typed raw columns and a `_malformed` flag.
 
     Keeps file_name, line_no and line so that callers can route or report
     lines; drops line 1 and blank lines.
     """
-    fields = parse_csv_fields(split_csv_line("line"))
-    return lines.filter(is_data_line()).select(
-        "file_name", "line_no", "line", *[fields[c].alias(c) for c in RAW_COLUMNS],
-        fields["_malformed"].alias("_malformed"),
-    )
+    return with_fields(lines.filter(is_data_line()))
 
 
 def csv_scan(lines: DataFrame) -> DataFrame:
@@ -62,8 +69,8 @@ def csv_scan(lines: DataFrame) -> DataFrame:
 
 def malformed_split(lines: DataFrame) -> DataFrame:
     """Per file: data lines, well-formed lines and malformed lines; 0 for a file without data lines."""
-    data, malformed = is_data_line(), parse_csv_fields(split_csv_line("line"))["_malformed"]
-    return lines.groupBy("file_name").agg(
+    data, malformed = is_data_line(), F.col("_malformed")
+    return with_fields(lines).groupBy("file_name").agg(
         F.count_if(data).alias("data_lines"),
         F.count_if(data & ~malformed).alias("good_lines"),
         F.count_if(data & malformed).alias("malformed_lines"),
@@ -86,15 +93,14 @@ def landed_file_validation(lines: DataFrame) -> DataFrame:
     """
     first = F.when(F.col("line_no") == 1, F.col("line"))
     unmarked = F.when(first.startswith(BOM), F.substring(first, 2, 1 << 30)).otherwise(first)
-    fields = parse_csv_fields(split_csv_line("line"))
-    data = is_data_line()
-    return lines.groupBy("file_name").agg(
+    data, malformed = is_data_line(), F.col("_malformed")
+    return with_fields(lines).groupBy("file_name").agg(
         F.coalesce(F.max(unmarked == CSV_HEADER), F.lit(False)).alias("header_ok"),
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(F.col("line") == "").alias("blank_lines"),
         F.count_if((F.col("line_no") > 1) & (F.col("line") == CSV_HEADER)).alias("repeated_headers"),
-        F.count_if(data & fields["_malformed"]).alias("malformed_lines"),
-        F.count_if(data & ~fields["_malformed"]).alias("good_lines"),
+        F.count_if(data & malformed).alias("malformed_lines"),
+        F.count_if(data & ~malformed).alias("good_lines"),
     )
 
 
@@ -105,12 +111,12 @@ def late_rows_by_file(lines: DataFrame, late_after_days: int = 2) -> DataFrame:
     before the landing date named in the file's path. A file without data lines
     has 0 of each.
     """
-    data, fields = is_data_line(), parse_csv_fields(split_csv_line("line"))
-    parsed = lines.select(
+    data = is_data_line()
+    parsed = with_fields(lines).select(
         "file_name",
         landing_date("file_name").alias("landing_date"),
         data.alias("data"),
-        F.when(data, parse_event_time(fields["timestamp"])).alias("ts"),
+        F.when(data, parse_event_time("timestamp")).alias("ts"),
     )
     late = F.col("ts").isNotNull() & (
         F.date_diff(F.col("landing_date"), F.to_date("ts")) > late_after_days

@@ -62,3 +62,10 @@ def test_an_emptied_output_folder_is_absent(spark, tmp_path):
     os.makedirs(tmp_path / "run_x" / "aggregated" / "daily_activity")
     (tmp_path / "run_x" / "aggregated" / "daily_activity" / "_SUCCESS").touch()
     assert not any(r.present for r in etl.audit_run(spark, str(tmp_path / "run_x")).collect())
+
+
+def test_conditions_on_fields_do_not_split_the_line_again(spark):
+    rows = landed.csv_scan(spark.createDataFrame([("a.csv", 2, ROW)], LINES_SCHEMA))
+    late = rows.filter((parse_event_time("timestamp") > "2026-10-08") & (rows.price > 1) & (rows.duration_sec > 1))
+    assert late._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert late.count() == 1
