@@ -1,19 +1,24 @@
 """Incremental batch loading of landed files.
 
-Both jobs keep a raw store of scanned rows partitioned by the date their
-timestamp names, so that a load only rereads the days it touches. An event
-key includes its timestamp text, so all copies of an event fall on one day:
-deduplicating and cleaning the touched days again gives exactly the rows a
-full rebuild would, and every other day stays as it is. Rows whose timestamp
-does not parse can never survive cleaning (nor can their copies, which share
-that text), so they are not stored. Writes use dynamic partition overwrite:
-a retried step replaces the partitions it wrote instead of adding to them.
+Both jobs keep a raw store of scanned rows, one folder per load, each row with
+the date its timestamp names. An event key includes its timestamp text, so all
+copies of an event fall on one day: deduplicating and cleaning the days that a
+load touches gives exactly the rows a full rebuild would, and every other day
+stays as it is. Rows whose timestamp does not parse can never survive cleaning
+(nor can their copies, which share that text), so they are not stored. Writes
+use dynamic partition overwrite: a retried step replaces the partitions it
+wrote instead of adding to them.
+
+Late rows make each landing date touch most days before it. So that a row is not
+deduplicated again with every later landing date, a backfill of many dates finds
+once from which landing date until which each row is the survivor of its key. The
+table after any of them is then a plain filter.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,10 +30,10 @@ from clicktrail.operators import clean, metrics
 from clicktrail.plans.etl import has_data, path_exists, remove_own_output
 from clicktrail.plans.landing import CSV_SCAN_SQL
 from clicktrail.plans.reports import DAILY_ACTIVITY_SQL
-from clicktrail.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from clicktrail.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, EVENT_KEY, RAW_COLUMNS, RAW_SCHEMA, SURVIVOR_ORDER
 from clicktrail.session import fresh_path
 from clicktrail.sources import landed
-from clicktrail.sources.tables import LINES_SCHEMA, click_lines
+from clicktrail.sources.tables import click_lines
 
 DAILY_SCHEMA = T.StructType(
     [
@@ -44,56 +49,55 @@ DAILY_SCHEMA = T.StructType(
 UNDATED = "1970-01-01"
 
 
-def _overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    (
-        df.hint("rebalance", by[0])  # a file or a few per date, not one from every task
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .parquet(path)
-    )
+def overwrite_partitions(df: DataFrame, path: str, by: str) -> None:
+    """Replace the folders of the values of `by` that `df` holds; the others stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
 
 
 def _raw_store_schema(partition: T.StructField) -> T.StructType:
-    """Raw rows plus the partition columns of a raw store."""
+    """Raw rows, the day their timestamp names, and the load they came with."""
     return T.StructType(list(RAW_SCHEMA.fields) + [T.StructField("raw_date", T.DateType()), partition])
 
 
 DAILY_RAW_SCHEMA = _raw_store_schema(T.StructField("landing_date", T.DateType()))
-LANDED_SCHEMA = T.StructType([*LINES_SCHEMA.fields, T.StructField("landing_date", T.DateType())])
+# Cleaned events with the numbers of the landing dates that brought and replaced them.
+CHANGES_SCHEMA = T.StructType(
+    [*CLEAN_SCHEMA.fields, T.StructField("since", T.IntegerType()), T.StructField("until", T.IntegerType())]
+)
 INGEST_RAW_SCHEMA = _raw_store_schema(T.StructField("load", T.IntegerType()))
 
 
-def _with_raw_date(raw: DataFrame) -> DataFrame:
-    dated = raw.withColumn("raw_date", F.to_date(parse_event_time("timestamp")))
-    return dated.filter(F.col("raw_date").isNotNull())
-
-
-def _dates(df: DataFrame, col: str) -> list:
+def _dates(df: DataFrame, col: str) -> list[dt.date]:
     """Distinct values of a date column (a calendar's worth at most)."""
     return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
 
-def refresh_days(
-    spark: SparkSession,
-    raw_store: str,
-    store_schema: T.StructType,
-    days: list,
-    target: str,
-    build: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Rebuild the `event_date` partitions of `target` for `days` from the raw store."""
+def store_raw_rows(spark: SparkSession, raw: DataFrame, path: str, load: str) -> None:
+    """Add scanned rows to a raw store, in a folder for each value of the column `load`.
+
+    A load stored before is replaced. Of rows that a load repeats only the survivor is kept.
+    """
+    dated = raw.select(*RAW_COLUMNS, F.to_date(parse_event_time("timestamp")).alias("raw_date"), load)
+    rows = clean.first_per_key(
+        dated.filter("raw_date IS NOT NULL"), [load, "raw_date", *EVENT_KEY], SURVIVOR_ORDER
+    )
+    overwrite_partitions(rows.hint("rebalance", load).sortWithinPartitions(load, "raw_date"), path, load)
+
+
+def read_raw_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of a raw store; none if nothing was stored yet."""
+    if not has_data(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def replace_days(spark: SparkSession, rows: DataFrame, days: list, target: str) -> None:
+    """Make `rows` the content of the `event_date` partitions of `target` for `days`, which may leave some empty."""
     if not days:
         return
-    rows = (
-        spark.read.schema(store_schema)
-        .parquet(raw_store)
-        .filter(F.col("raw_date").isin(days))
-        .select(*RAW_COLUMNS)
-    )
     seen = Observation("written_days")
-    out = build(rows).observe(seen, F.collect_set("event_date").alias("days"))
-    _overwrite_partitions(out, target, ["event_date"])
+    out = rows.observe(seen, F.collect_set("event_date").alias("days"))
+    overwrite_partitions(out, target, "event_date")
     written = set((seen.get or {}).get("days") or [])
     # A day whose events all became invalid has no rows left to overwrite it with.
     for day in days:
@@ -105,60 +109,81 @@ def refresh_days(
 class DailyStore:
     root: str
 
-    @property
-    def landed(self) -> str:
-        return f"{self.root}/landed"
-
-    @property
-    def raw(self) -> str:
-        return f"{self.root}/raw"
-
     @property
     def daily(self) -> str:
         return f"{self.root}/daily_activity"
 
 
-def store_raw_rows(spark: SparkSession, raw: DataFrame, path: str, day: dt.date) -> list[dt.date]:
-    """Add a landing date's rows to a raw store, replacing those of an earlier try; return the days they touch."""
-    dated = _with_raw_date(raw).withColumn("landing_date", F.lit(day))
-    _overwrite_partitions(dated, path, ["raw_date", "landing_date"])
-    if not has_data(spark, path):
-        return []
-    stored = spark.read.schema(DAILY_RAW_SCHEMA).parquet(path)
-    return _dates(stored.filter(F.col("landing_date") == F.lit(day)), "raw_date")
+def with_landing_date(lines: DataFrame) -> DataFrame:
+    """Lines or files with the date they landed on."""
+    return lines.withColumn("landing_date", F.coalesce(landed.landing_date("file_name"), F.lit(UNDATED).cast("date")))
 
 
-def stage_by_landing_date(spark: SparkSession, lines: DataFrame, path: str) -> list[dt.date]:
-    """Write landed lines in one folder per landing date, so that each load reads its own; return the dates."""
-    landing_date = F.coalesce(landed.landing_date("file_name"), F.lit(UNDATED).cast("date"))
-    lines.withColumn("landing_date", landing_date).write.mode("overwrite").partitionBy("landing_date").parquet(path)
-    return _dates(spark.read.schema(LANDED_SCHEMA).parquet(path), "landing_date")
+@dataclass(frozen=True)
+class Landing:
+    """A landing date, the days on which it changes the cleaned events, and these events after it."""
 
+    day: dt.date
+    changed: list[dt.date]
+    losing: list[dt.date]  # those of them on which it takes events away
+    events: DataFrame
+    added: DataFrame  # the events that it brings
+    taken: DataFrame  # the events that it takes away
 
-def lines_landed_on(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
-    """The staged lines of one landing date."""
-    staged = spark.read.schema(LANDED_SCHEMA).parquet(path)
-    return staged.filter(F.col("landing_date") == F.lit(day)).select(*LINES_SCHEMA.fieldNames())
 
+def landings(spark: SparkSession, lines: DataFrame, root: str, of: str = "raw_date") -> list[Landing]:
+    """Take landed lines into the raw store below `root`; return their landing dates in order.
 
-def load_landing_date(spark: SparkSession, store: DailyStore, day: dt.date) -> None:
-    """Load the files of one landing date and replace the daily rows of the dates they touch."""
-    rows = landed.csv_scan(lines_landed_on(spark, store.landed, day))
-    refresh_days(
-        spark, store.raw, DAILY_RAW_SCHEMA, store_raw_rows(spark, rows, store.raw, day), store.daily,
-        lambda rows: metrics.daily_activity(clean.clean_events(rows), sort=False),
-    )
+    After a landing date the events are `clean_events` over its rows, those of the dates before
+    it and those of earlier calls. They are given for the days that this call touches, or for
+    the users if `of` is user_id.
+    """
+    raw = f"{root}/raw"
+    lines = with_landing_date(lines)
+    order = _dates(lines, "landing_date")
+    store_raw_rows(spark, landed.parse_lines(lines, "landing_date"), raw, "landing_date")
+    stored = read_raw_rows(spark, raw, DAILY_RAW_SCHEMA)
+    touched = stored.filter(F.col("landing_date").isin(order)).select(of).distinct()
+    # Numbered from 1; rows of earlier calls have number 0.
+    number = F.array_position(F.array(*[F.lit(day) for day in order]), F.col("landing_date")).cast("int")
+    rows = stored.join(touched, of, "left_semi").select(*RAW_COLUMNS, number.alias("since"))
+    events = clean.clean_rows(clean.survivors_over_time(rows, "since", "until"))
+    events.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(f"{root}/changes")
+    events = spark.read.schema(CHANGES_SCHEMA).parquet(f"{root}/changes")
+    since, until = F.col("since"), F.col("until")
+    changed, losing = {}, {}
+    # A row per landing date and day.
+    for number, day, loses in (
+        events.select(F.posexplode(F.array("since", "until")).alias("loses", "number"), "event_date")
+        .groupBy("number", "event_date").agg(F.max("loses")).collect()
+    ):
+        changed.setdefault(number, []).append(day)
+        if loses:
+            losing.setdefault(number, []).append(day)
+    return [
+        Landing(
+            day, changed.get(i, []), losing.get(i, []),
+            events.filter((since <= i) & (until.isNull() | (until > i))).select(*CLEAN_COLUMNS),
+            events.filter(since == i).select(*CLEAN_COLUMNS),
+            events.filter(until == i).select(*CLEAN_COLUMNS),
+        )
+        for i, day in enumerate(order, 1)
+    ]
 
 
 def backfill_daily_by_landing_date(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Load landed files one landing date at a time, in date order; return the daily table.
 
-    Files whose path names no date are loaded first, together. After each step the daily
-    table holds, for every date touched so far, the daily activity of all lines landed so far.
+    Files whose path names no date are loaded first, together. Each landing date replaces the
+    daily rows of the dates it changes. After each step the daily table holds, for every date
+    touched so far, the daily activity of all lines landed so far.
     """
     store = DailyStore(root.rstrip("/"))
-    for day in stage_by_landing_date(spark, lines, store.landed):
-        load_landing_date(spark, store, day)
+    for landing in landings(spark, lines, store.root):
+        events = landing.events.filter(F.col("event_date").isin(landing.changed))
+        # A row per day, each in a folder of its own: several tasks write them.
+        daily = metrics.daily_activity(events, sort=False).repartition(16, "event_date")
+        replace_days(spark, daily, landing.changed, store.daily)
     return read_daily(spark, store.daily)
 
 
@@ -211,7 +236,7 @@ def ingest_new_files(
 
     The ledger of finished files is appended last, so a run that stops midway
     leaves its files unrecorded and the next run loads them again under the same
-    load number, replacing the raw partitions they wrote (keyed by date and load).
+    load number, replacing the raw rows they wrote.
     A run with no new files writes nothing. File names stay in tables.
     """
     store = IngestStore(root.rstrip("/"))
@@ -225,15 +250,12 @@ def ingest_new_files(
     loaded = new_files.count()
     if not loaded:
         return 0
-    parsed = landed.parse_lines(fresh)
-    raw = _with_raw_date(parsed).select(
-        *RAW_COLUMNS, "raw_date", F.lit(load).alias("load")
-    )
-    _overwrite_partitions(raw, store.raw, ["raw_date", "load"])
+    store_raw_rows(spark, landed.parse_lines(fresh).withColumn("load", F.lit(load)), store.raw, "load")
     step("raw")
-    stored = spark.read.schema(INGEST_RAW_SCHEMA).parquet(store.raw)
+    stored = read_raw_rows(spark, store.raw, INGEST_RAW_SCHEMA)
     touched = _dates(stored.filter(F.col("load") == load), "raw_date")
-    refresh_days(spark, store.raw, INGEST_RAW_SCHEMA, touched, store.cleaned, clean.clean_events)
+    events = clean.clean_events(stored.filter(F.col("raw_date").isin(touched)).select(*RAW_COLUMNS))
+    replace_days(spark, events.hint("rebalance", "event_date"), touched, store.cleaned)
     step("cleaned")
     ledger = new_files.select("file_name", F.lit(load).alias("load"), F.current_timestamp().alias("loaded_at"))
     ledger.write.mode("append").parquet(store.ledger)

@@ -37,24 +37,27 @@ def landing_date(file_name: Column | str = "file_name") -> Column:
     return F.try_to_date(folder, "yyyy-MM-dd")
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
+def with_fields(lines: DataFrame, *keep: str) -> DataFrame:
     """Every line, header and blank lines included, with its nine typed raw columns and a `_malformed` flag.
 
+    Columns named in `keep` stay beside them.
+
     The fields come from generators, through which no filter is moved: each line is split
     once, however many columns and conditions are built on its fields.
     """
-    split = lines.select("file_name", "line_no", "line", F.explode(F.array(split_csv_line("line"))).alias("_split"))
+    own = ("file_name", "line_no", "line", *keep)
+    split = lines.select(*own, F.explode(F.array(split_csv_line("line"))).alias("_split"))
     fields = parse_csv_fields("_split")
-    return split.select("file_name", "line_no", "line", F.inline(F.array(F.struct(*[c.alias(n) for n, c in fields.items()]))))
+    return split.select(*own, F.inline(F.array(F.struct(*[c.alias(n) for n, c in fields.items()]))))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """Data lines with their nine typed raw columns and a `_malformed` flag.
 
-    Keeps file_name, line_no and line so that callers can route or report
-    lines; drops line 1 and blank lines.
+    Keeps file_name, line_no, line and the columns named in `keep` so that callers
+    can route or report lines; drops line 1 and blank lines.
     """
-    return with_fields(lines.filter(is_data_line()))
+    return with_fields(lines.filter(is_data_line()), *keep)
 
 
 def csv_scan(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicktrail.plans import feed, incremental
 from clicktrail.sources.tables import LINES_SCHEMA, click_lines
@@ -89,3 +90,19 @@ def test_empty_inputs_change_nothing(spark, scratch):
 
     empty_feed = spark.createDataFrame([], FEED_SCHEMA)
     assert feed.upsert_feed(spark, empty_feed, scratch + "/u").count() == 0
+
+
+def test_survivors_over_time_are_those_of_each_load(spark):
+    # Made-up rows: the same key in several loads, with equal, smaller and larger rows and NULLs.
+    from clicktrail.operators import clean
+    from clicktrail.schema import RAW_COLUMNS, RAW_SCHEMA
+
+    loads = [[("view", 5), (None, 1)], [("view", 5)], [("click", None)], [("view", 1)], [("click", 7)], [("buy", 2)]]
+    rows = [(None if i % 2 else "u", "s", action, "2026-10-01 10:00:00", "r", "m", seconds, "p", 1.0, n)
+            for n, load in enumerate(loads) for i, (action, seconds) in enumerate(load)]
+    landed = spark.createDataFrame(rows, T.StructType([*RAW_SCHEMA.fields, T.StructField("since", T.IntegerType())]))
+    timed = clean.survivors_over_time(landed, "since", "until").collect()
+    for n in range(len(loads)):
+        then = {tuple(r)[:9] for r in timed if r.since <= n and (r.until is None or n < r.until)}
+        expected = clean.dedup_events(landed.filter(F.col("since") <= n).select(*RAW_COLUMNS)).collect()
+        assert then == set(map(tuple, expected))
