@@ -14,8 +14,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.operators import clean
 from clicktrail.plans import incremental
+from clicktrail.plans.etl import remove_own_output
 from clicktrail.plans.landing import CLEAN_SCANNED_SQL, LANDED_FILE_VALIDATION_SQL
 from clicktrail.session import fresh_path
 from clicktrail.sources import landed
@@ -23,6 +23,7 @@ from clicktrail.sources.tables import click_lines
 
 #: The largest share of malformed data lines with which a file passes.
 MOST_MALFORMED = Decimal("0.03")
+CHECKS_SCHEMA = "file_name string, data_lines bigint, held boolean, landing_date date"
 REPORT_SCHEMA = "landing_date date, files bigint, held_files bigint, held_lines bigint, table_events bigint"
 
 
@@ -30,26 +31,23 @@ REPORT_SCHEMA = "landing_date date, files bigint, held_files bigint, held_lines
 class GatedStore:
     root: str
 
-    @property
-    def landed(self) -> str:
-        return f"{self.root}/landed"
-
-    @property
-    def raw(self) -> str:
-        return f"{self.root}/raw"
-
     @property
     def events(self) -> str:
         """Cleaned events of all accepted files, one folder per day."""
         return f"{self.root}/events"
 
-    def checks(self, day: dt.date) -> str:
-        """The verdict on each file of a landing date."""
-        return f"{self.root}/checks/{day.isoformat()}"
+    @property
+    def checks(self) -> str:
+        """The verdict on each file, one folder per landing date."""
+        return f"{self.root}/checks"
+
+    @property
+    def all_held(self) -> str:
+        return f"{self.root}/held"
 
     def held(self, day: dt.date) -> str:
-        """The lines of files held back, as they landed."""
-        return f"{self.root}/held/{day.isoformat()}"
+        """The lines of a landing date's files held back, as they landed."""
+        return f"{self.all_held}/landing_date={day.isoformat()}"
 
 
 def check_files(lines: DataFrame, most_malformed: Decimal = MOST_MALFORMED) -> DataFrame:
@@ -61,38 +59,51 @@ def check_files(lines: DataFrame, most_malformed: Decimal = MOST_MALFORMED) -> D
     )
 
 
-def load_checked_files(
-    spark: SparkSession, store: GatedStore, lines: DataFrame, day: dt.date, most_malformed: Decimal = MOST_MALFORMED
-) -> tuple:
-    """Load one landing date's files that pass; return its row of the report.
+def hold_back(spark: SparkSession, store: GatedStore, lines: DataFrame, most_malformed: Decimal) -> tuple[DataFrame, list]:
+    """Check landed files and set the lines of those that fail aside.
 
-    Running it again replaces what the same date wrote before.
+    Returns the lines of the others, and per landing date its files, held files and held lines.
+    Checking a landing date again replaces what it wrote before.
     """
-    check_files(lines, most_malformed).write.mode("overwrite").parquet(store.checks(day))
-    checks = spark.read.parquet(store.checks(day))
-    held = checks.filter("held").select("file_name")
-    lines.join(held, "file_name", "left_semi").write.mode("overwrite").parquet(store.held(day))
-    accepted = landed.csv_scan(lines.join(checks.filter("NOT held").select("file_name"), "file_name", "left_semi"))
-    touched = incremental.store_raw_rows(spark, accepted, store.raw, day)
-    incremental.refresh_days(
-        spark, store.raw, incremental.DAILY_RAW_SCHEMA, touched, store.events, clean.clean_events
-    )
-    files, held_files, held_lines = checks.agg(
+    checked = incremental.with_landing_date(check_files(lines, most_malformed))
+    incremental.overwrite_partitions(checked.coalesce(1), store.checks, "landing_date")
+    verdicts = spark.read.schema(CHECKS_SCHEMA).parquet(store.checks)
+    report = verdicts.join(incremental.with_landing_date(lines).select("landing_date").distinct(), "landing_date", "left_semi")
+    counts = report.groupBy("landing_date").agg(
         F.count(F.lit(1)), F.count_if("held"), F.coalesce(F.sum(F.when(F.col("held"), F.col("data_lines"))), F.lit(0))
-    ).first()
-    return day, files, held_files, held_lines, incremental.read_cleaned(spark, store.events).count()
+    ).collect()
+    held = verdicts.filter("held").select("file_name")
+    aside = incremental.with_landing_date(lines.join(held, "file_name", "left_semi"))
+    incremental.overwrite_partitions(aside.hint("rebalance", "landing_date"), store.all_held, "landing_date")
+    for day, _, held_files, _ in counts:
+        if not held_files:
+            remove_own_output(spark, store.held(day))
+    return lines.join(held, "file_name", "left_anti"), sorted(map(tuple, counts))
 
 
 def load_by_landing_date(
     spark: SparkSession, lines: DataFrame, root: str, most_malformed: Decimal = MOST_MALFORMED
 ) -> DataFrame:
-    """Load landed files one landing date at a time, in date order; return a row for each date."""
+    """Load landed files one landing date at a time, in date order; return a row for each date.
+
+    A day is written whole when the call first changes it, so a load can be run again, and when
+    it loses events. Otherwise the new events are added to its folder: a few late rows do not
+    rewrite a day.
+    """
     store = GatedStore(root.rstrip("/"))
-    days = incremental.stage_by_landing_date(spark, lines, store.landed)
-    report = [
-        load_checked_files(spark, store, incremental.lines_landed_on(spark, store.landed, day), day, most_malformed)
-        for day in days
-    ]
+    accepted, counts = hold_back(spark, store, lines, most_malformed)
+    loads = {landing.day: landing for landing in incremental.landings(spark, accepted, store.root)}
+    report, written = [], set()
+    for day, *files in counts:
+        if day in loads:
+            landing = loads[day]
+            whole = sorted({*landing.changed} - written | {*landing.losing})
+            incremental.replace_days(spark, landing.events.filter(F.col("event_date").isin(whole)), whole, store.events)
+            if more := sorted({*landing.changed} - {*whole}):
+                added = landing.added.filter(F.col("event_date").isin(more))
+                added.write.mode("append").partitionBy("event_date").parquet(store.events)
+            written.update(landing.changed)
+        report.append((day, *files, incremental.read_cleaned(spark, store.events).count()))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicktrail.plans import comparison, gated_load, region_history, reports
 from clicktrail.operators.clean import clean_events
@@ -134,3 +135,34 @@ def test_forecast_beats_last_week(spark, data_root):
 def test_forecast_without_history(spark):
     empty = activity_by_region_hour(clean_events(spark.createDataFrame([], RAW_SCHEMA)))
     assert hourly_traffic_forecast(empty, dt.date(2026, 10, 24)).count() == 0
+
+
+def test_late_events_do_not_rewrite_a_stored_day(spark, tmp_path):
+    first = file_lines("in/2026-10-01/a.csv", *[click(f"u{i}", "01 10:00", "b") for i in range(3)])
+    second = file_lines("in/2026-10-02/b.csv", click("u0", "02 10:00"), click("u1", "02 10:00"))
+    # Of the late rows one is new to its day, and one takes the place of a stored event.
+    third = file_lines("in/2026-10-03/c.csv", click("late", "01 10:00"), click("u0", "02 10:00", "a"))
+    store = gated_load.GatedStore(str(tmp_path / "gated"))
+    for _ in range(2):  # loaded again, the same files leave the same table
+        report = gated_load.load_by_landing_date(spark, spark.createDataFrame(first + second + third, LINES_SCHEMA), store.root)
+        assert [r.table_events for r in report.collect()][-1] == 6
+        events = read_cleaned(spark, store.events)
+        assert {r.region for r in events.filter("user_id = 'u0' AND event_date = '2026-10-02'").collect()} == {"a"}
+        files = events.filter("event_date = '2026-10-01'").select("user_id", F.input_file_name().alias("file")).collect()
+    assert not {r.file for r in files if r.user_id == "late"} & {r.file for r in files if r.user_id != "late"}
+
+
+def test_users_without_new_events_are_not_written(spark, tmp_path):
+    lines = [
+        *file_lines("in/2026-10-01/a.csv", click("u", "01 10:00", "a"), click("w", "01 10:00", "z")),
+        *file_lines("in/2026-10-02/b.csv", click("u", "01 09:00", "b")),
+    ]
+    root = str(tmp_path / "history")
+    for day in (1, 2):
+        landed_then = [line for line in lines if f"-0{day}/" in line[0]]
+        history = region_history.region_history(spark, spark.createDataFrame(landed_then, LINES_SCHEMA), root)
+    assert sorted((r.user_id, r.region, r.valid_to is None) for r in history.collect()) == [
+        ("u", "a", True), ("u", "b", False), ("w", "z", True)
+    ]
+    versions = region_history.read_versions(spark, region_history.HistoryStore(root))
+    assert {r.user_id for r in versions.filter("version = 2").collect()} == {"u"}
