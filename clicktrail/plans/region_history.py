@@ -1,30 +1,29 @@
 """The history of each user's region, kept current as files land.
 
-Beside the raw rows (partitioned by the day of their timestamp, see `incremental`) the
-store keeps each user's runs of one region per hour. A landing date rebuilds the runs of
-the days it touches, and then the periods of the users it names; all other users' periods
-are carried over as they are. Each landing date writes a history of its own, so a load that
-stops midway leaves the one before it whole and can be run again.
+Each landing date works out the periods of the users whose events it changes and writes them
+as a new version of these users' history; nothing is written for the others. A user's history
+is their latest version. A load that stops midway can be run again: its versions replace those
+it wrote before.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.operators import clean, regions
+from clicktrail.operators import regions
 from clicktrail.plans import incremental
-from clicktrail.plans.etl import path_exists, remove_own_output
+from clicktrail.plans.etl import has_data
 from clicktrail.plans.landing import CLEAN_SCANNED_SQL
 from clicktrail.session import fresh_path
-from clicktrail.sources import landed
 from clicktrail.sources.tables import click_lines
 
-RUN_SCHEMA = "user_id string, hour int, region string, first timestamp_ntz, events bigint, event_date date"
-HISTORY_SCHEMA = "user_id string, region string, valid_from timestamp_ntz, valid_to timestamp_ntz, events bigint"
+PERIOD_COLUMNS = ("user_id", "region", "valid_from", "valid_to", "events")
+VERSIONS_SCHEMA = (
+    "user_id string, region string, valid_from timestamp_ntz, valid_to timestamp_ntz, events bigint, version int"
+)
 
 
 @dataclass(frozen=True)
@@ -32,63 +31,42 @@ class HistoryStore:
     root: str
 
     @property
-    def raw(self) -> str:
-        return f"{self.root}/raw"
+    def versions(self) -> str:
+        """Periods, one folder per load; a row without a region for a user left without periods."""
+        return f"{self.root}/history"
 
-    @property
-    def runs(self) -> str:
-        return f"{self.root}/region_runs"
 
-    def history(self, day: dt.date) -> str:
-        """The history after the load of a landing date."""
-        return f"{self.root}/history/{day.isoformat()}"
+def read_versions(spark: SparkSession, store: HistoryStore) -> DataFrame:
+    if not has_data(spark, store.versions):
+        return spark.createDataFrame([], VERSIONS_SCHEMA)
+    return spark.read.schema(VERSIONS_SCHEMA).parquet(store.versions)
 
 
-def update_region_history(
-    spark: SparkSession, root: str, lines: DataFrame, day: dt.date, before: dt.date | None = None
-) -> DataFrame:
-    """Take in the lines that landed on `day`; return the history.
+def update_region_history(store: HistoryStore, landing: incremental.Landing, version: int) -> None:
+    """Write the periods of the users whose events a landing date changes.
 
-    `before` is the landing date loaded last, None for the first. Late events take their
-    place by their own time.
+    Late events take their place by their own time.
     """
-    store = HistoryStore(root.rstrip("/"))
-    touched = incremental.store_raw_rows(spark, landed.csv_scan(lines), store.raw, day)
-    incremental.refresh_days(
-        spark, store.raw, incremental.DAILY_RAW_SCHEMA, touched, store.runs,
-        lambda rows: regions.region_runs(clean.clean_events(rows)),
-    )
-    runs = spark.createDataFrame([], RUN_SCHEMA)
-    if path_exists(spark, store.runs):
-        runs = spark.read.schema(RUN_SCHEMA).parquet(store.runs)
-    if before is None:
-        history = regions.region_periods(runs)
-    else:
-        history = read_region_history(spark, store, before)
-    if before is not None and touched:
-        stored = spark.read.schema(incremental.DAILY_RAW_SCHEMA).parquet(store.raw)
-        users = stored.filter(F.col("landing_date") == F.lit(day)).select("user_id").distinct()
-        changed = regions.region_periods(runs.join(users, "user_id", "left_semi"))
-        history = history.join(users, "user_id", "left_anti").unionByName(changed)
-    history.write.mode("overwrite").parquet(store.history(day))
-    return read_region_history(spark, store, day)
-
-
-def read_region_history(spark: SparkSession, store: HistoryStore, day: dt.date) -> DataFrame:
-    """The periods as they were after the load of a landing date."""
-    return spark.read.schema(HISTORY_SCHEMA).parquet(store.history(day))
+    users = landing.added.unionByName(landing.taken).select("user_id").distinct()
+    periods = regions.region_periods(regions.region_runs(landing.events.join(users, "user_id", "left_semi")))
+    changed = users.join(periods, "user_id", "left").select(*PERIOD_COLUMNS)
+    changed.write.mode("overwrite").parquet(f"{store.versions}/version={version}")
+
+
+def read_region_history(spark: SparkSession, store: HistoryStore) -> DataFrame:
+    """The current periods of all users."""
+    versions = read_versions(spark, store)
+    latest = versions.groupBy("user_id").agg(F.max("version").alias("version"))
+    return versions.join(latest, ["user_id", "version"]).filter("valid_from IS NOT NULL").select(*PERIOD_COLUMNS)
 
 
 def region_history(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Build the history from landed lines, one landing date at a time, in date order."""
-    staged = f"{root.rstrip('/')}/landed"
-    before, history = None, spark.createDataFrame([], HISTORY_SCHEMA)
-    for day in incremental.stage_by_landing_date(spark, lines, staged):
-        history = update_region_history(spark, root, incremental.lines_landed_on(spark, staged, day), day, before)
-        if before is not None:
-            remove_own_output(spark, HistoryStore(root.rstrip("/")).history(before))
-        before = day
-    return history
+    """Take landed lines into the history, one landing date at a time, in date order; return it."""
+    store = HistoryStore(root.rstrip("/"))
+    last = read_versions(spark, store).agg(F.max("version")).first()[0] or 0
+    for version, landing in enumerate(incremental.landings(spark, lines, store.root, of="user_id"), last + 1):
+        update_region_history(store, landing, version)
+    return read_region_history(spark, store)
 
 
 def user_region_history(spark: SparkSession, base_dir: str) -> DataFrame:
