@@ -139,21 +139,18 @@ def _of_days(df: DataFrame, days: list[str]) -> DataFrame:
     return df.filter(F.col("event_date").isin([F.lit(day).cast("date") for day in days]) if days else F.lit(False))
 
 
-def _replace_days(df: DataFrame, path: str, days: list[str]) -> None:
-    """Make `df` the table's content for `days`, which may leave some of them without rows."""
+def _replace_days(df: DataFrame, path: str, days: list[str], filled: list[str]) -> None:
+    """Make `df` the table's content for `days`, of which only those in `filled` have rows."""
     if not days:
         return
-    spark = df.sparkSession
-    (
-        df.hint("rebalance", "event_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(path)
-    )
-    written = {row[0] for row in df.select(F.col("event_date").cast("string")).distinct().collect()}
-    for day in set(days) - written:
-        remove_own_output(spark, f"{path}/event_date={day}")
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
+    for day in set(days) - set(filled):
+        remove_own_output(df.sparkSession, f"{path}/event_date={day}")
+
+
+def _by_day(df: DataFrame) -> DataFrame:
+    """The rows of a day in a file or a few, not in one from every task."""
+    return df.hint("rebalance", "event_date")
 
 
 def _progress(spark: SparkSession, out: FeedOutputs) -> tuple[dt.datetime | None, list[str]]:
@@ -187,12 +184,13 @@ def write_closed(spark: SparkSession, out: FeedOutputs, days: list[str], upto: d
     counts = [F.count(F.lit(1)), F.count_distinct("user_id"), F.sum("price")]
     on_time = _of_days(events, closed).filter(F.col("arrived_at") < day_closes_at(F.col("event_date")))
     names = ("daily_events", "daily_users", "daily_revenue")
-    _replace_days(on_time.groupBy("event_date").agg(*map(Column.alias, counts, names)), out.daily, closed)
+    daily = on_time.groupBy("event_date").agg(*map(Column.alias, counts, names))
+    _replace_days(_by_day(daily), out.daily, closed, _days(on_time))
     close = hour_closes_at(F.col("event_date"), F.col("event_hour"))
     counted = events.filter((F.col("arrived_at") < close) & (F.lit(True) if upto is None else close <= F.lit(upto)))
     names = ("total_events", "unique_users", "total_revenue")
     hours = counted.groupBy("region", "event_date", "event_hour").agg(*map(Column.alias, counts, names))
-    _replace_days(hours, out.region_hours, days)
+    _replace_days(_by_day(hours), out.region_hours, days, _days(counted))
     return [day for day in days if day > last_closed]
 
 
@@ -217,21 +215,25 @@ def apply_batch(
         first_deliveries(messages).write.mode("overwrite").parquet(f"{staged}/new")
         new = spark.read.schema(SURVIVOR_SCHEMA).parquet(f"{staged}/new")
         stored = _of_days(_read(spark, out.survivors, SURVIVOR_SCHEMA), _days(new))
-        first_deliveries(stored.unionByName(new)).write.mode("overwrite").parquet(f"{staged}/merged")
+        # Brought together by day once, for every table written from them.
+        _by_day(first_deliveries(stored.unionByName(new))).write.mode("overwrite").parquet(f"{staged}/merged")
     merged = spark.read.schema(SURVIVOR_SCHEMA).parquet(f"{staged}/merged")
     days = _days(merged)
-    _replace_days(merged.filter("event_date IS NOT NULL"), out.survivors, days)
+    _replace_days(merged.filter("event_date IS NOT NULL"), out.survivors, days, days)
     cleaned = clean_rows(merged.select(*MESSAGE_COLUMNS)).select(*FEED_COLUMNS)
-    _replace_days(cleaned, out.events, days)
+    with_events = _days(cleaned)
+    _replace_days(cleaned, out.events, days, with_events)
     step(batch_id, "events")
     events = _of_days(read_events(spark, out), days)
-    _replace_days(events.filter(F.col("arrived_at") >= day_closes_at(F.col("event_date"))), out.late, days)
+    late = events.filter(F.col("arrived_at") >= day_closes_at(F.col("event_date")))
+    _replace_days(late, out.late, days, _days(late))
     single = events.select(
         "user_id", "region", "event_date", F.lit(1).alias("total_sessions"),
         F.col("duration_sec").alias("total_time"), F.col("price").alias("total_spent"),
         F.col("event_timestamp").alias("last_event"),
     )
-    _replace_days(single.groupBy("user_id", "region", "event_date").agg(*_totals()), out.user_days, days)
+    totals = single.groupBy("user_id", "region", "event_date").agg(*_totals())
+    _replace_days(_by_day(totals), out.user_days, days, with_events)
     latest = _instant(merged.agg(F.unix_micros(F.max("arrived_at"))).first()[0])
     arrived = max([t for t in (arrived_before, latest) if t is not None], default=None)
     still_open = sorted({*open_days, *days})
@@ -246,9 +248,9 @@ def apply_batch(
     step(batch_id, "done")
 
 
-def _days(survivors: DataFrame) -> list[str]:
-    """The days that a batch touches, as ISO text."""
-    days = survivors.select(F.col("event_date").cast("string")).distinct().collect()
+def _days(rows: DataFrame) -> list[str]:
+    """The days that rows fall on, as ISO text."""
+    days = rows.select(F.col("event_date").cast("string")).distinct().collect()
     return sorted(row[0] for row in days if row[0] is not None)
 
 
