@@ -65,6 +65,8 @@ def _replace_days(spark: SparkSession, table: str, on_step: Callable[[str], None
     if not path_exists(spark, f"{aside}/_SUCCESS"):
         return
     rows = spark.read.parquet(aside)
+    if rows.isEmpty():
+        return
     listed = spark.read.schema(FILE_SCHEMA).parquet(f"{table}/_compaction/files")
     newer = table_files(spark, table).join(listed, "file_path", "left_anti").select("event_date").distinct()
     days = rows.select("event_date").distinct().join(newer, "event_date", "left_anti").collect()
@@ -80,8 +82,12 @@ def _replace_days(spark: SparkSession, table: str, on_step: Callable[[str], None
             .parquet(table)
         )
         on_step("replaced")
-    if not rows.isEmpty():
-        spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(aside)
+    spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(aside)
+
+
+def finish_stopped_merge(spark: SparkSession, table: str) -> None:
+    """Finish a merge that stopped midway. A job that adds files to a table's days does this first."""
+    _replace_days(spark, table.rstrip("/"), lambda _name: None)
 
 
 def compact_table(

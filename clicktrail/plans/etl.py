@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -127,6 +127,25 @@ def remove_own_output(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def move_day_files(spark: SparkSession, source: str, target: str, keep: Collection[str] = ()) -> None:
+    """Move the data files of one table in folders per event_date into another, except those of the days in `keep`.
+
+    Each file moves as a whole and under a name of its own, so a stopped move can simply be run again.
+    """
+    fs, root = _hadoop_fs(spark, source)
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    kept = {f"event_date={day}" for day in keep}
+    for folder in fs.listStatus(root):
+        day = folder.getPath().getName()
+        if not day.startswith("event_date=") or day in kept:
+            continue
+        fs.mkdirs(path_of(f"{target}/{day}"))
+        for file in fs.listStatus(folder.getPath()):
+            name = file.getPath().getName()
+            if not fs.rename(file.getPath(), path_of(f"{target}/{day}/{name}")):
+                raise OSError(f"{file.getPath()} could not be moved to {target}/{day}")
+
+
 def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs

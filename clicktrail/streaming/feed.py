@@ -3,23 +3,24 @@
 One Structured Streaming query reads the feed (a folder of Parquet files here, a
 message bus in production). Of all messages that share an event key (user_id,
 session_id, timestamp as stored) the one that arrived first survives, in whatever
-order and however far apart they are delivered. A key's timestamp fixes its day,
-so the survivors, as they came, are a table partitioned by day, and each
-micro-batch is merged into the days it touches. No streaming state grows with the
-feed.
+order and however far apart they are delivered. The keys seen so far, with the
+arrival of their survivor, are a table partitioned by day, since a key's timestamp
+fixes its day. No streaming state grows with the feed.
 
 The `foreachBatch` sink
 
-1. reduces the batch to one message per key and merges it with the stored
-   survivors of its days;
-2. replaces those days in the survivor table and in every table made from it:
-   cleaned events, late events and daily user totals;
+1. finds the batch's messages that came before all others of their key, seen now or
+   earlier, and sets them aside with the rows that they add to each table: cleaned
+   events, late events and daily user totals;
+2. moves these rows into the tables as further files of their days. Only a day on
+   which a message replaces a stored one, because it arrived earlier but is delivered
+   later, is written anew;
 3. writes the daily and hourly rows whose closing time the arrivals have passed;
 4. records how far the arrivals are and which days are still open, last.
 
-Merging a message twice changes nothing, so a batch replayed after a failure has
-no further effect. Merged days are written aside in full before they replace the
-stored ones; a replay takes them from there, even if the failure struck in between.
+So a batch writes what it brings, however much is stored. A batch replayed after a
+failure goes on with the rows set aside, and once it is finished all its keys are
+known, so it has no further effect.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktrail.functions.time import parse_event_time
 from clicktrail.operators.clean import clean_rows
-from clicktrail.plans.etl import path_exists, remove_own_output
+from clicktrail.plans.compaction import finish_stopped_merge
+from clicktrail.plans.etl import move_day_files, path_exists, remove_own_output
 from clicktrail.plans.feed import FEED_CLEAN_SCHEMA, FEED_COLUMNS
 from clicktrail.schema import EVENT_KEY
 from clicktrail.sources.tables import FEED_SCHEMA
@@ -44,7 +46,12 @@ DAY_CLOSES_AFTER = dt.timedelta(days=2)
 HOUR_CLOSES_AFTER = dt.timedelta(hours=3)
 
 MESSAGE_COLUMNS = FEED_SCHEMA.fieldNames()
-SURVIVOR_SCHEMA = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FEED_SCHEMA) + ", event_date date"
+FIRSTS_SCHEMA = (
+    ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FEED_SCHEMA) + ", event_date date, replaces bigint"
+)
+KEY_SCHEMA = (
+    "user_id string, session_id string, `timestamp` string, arrived_at timestamp, feed_offset bigint, event_date date"
+)
 DAILY_SCHEMA = "event_date date, daily_events bigint, daily_users bigint, daily_revenue double"
 REGION_HOUR_SCHEMA = (
     "region string, event_date date, event_hour int, total_events bigint, unique_users bigint, total_revenue double"
@@ -53,6 +60,7 @@ USER_TOTAL_SCHEMA = (
     "user_id string, region string, total_sessions bigint, total_time bigint, total_spent double,"
     " last_event timestamp_ntz"
 )
+USER_DAY_SCHEMA = f"{USER_TOTAL_SCHEMA}, event_date date"
 PROGRESS_SCHEMA = "batch_id bigint, arrived timestamp, open_days array<string>, slot bigint"
 
 
@@ -63,8 +71,8 @@ class FeedOutputs:
     root: str
 
     @property
-    def survivors(self) -> str:
-        return f"{self.root}/survivors"
+    def keys(self) -> str:
+        return f"{self.root}/event_keys"
 
     @property
     def events(self) -> str:
@@ -115,14 +123,31 @@ def hour_closes_at(date_col: Column, hour_col: Column) -> Column:
     )
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Per event key the message that arrived first, with the day its timestamp names (NULL if none)."""
+def event_day() -> Column:
+    """The day that a message's timestamp names, NULL if it names none."""
+    return F.to_date(parse_event_time("timestamp"))
+
+
+def first_deliveries(messages: DataFrame, known: DataFrame) -> DataFrame:
+    """Per event key the message that arrived first, unless a known one did.
+
+    `known` holds the survivors so far by key, arrival and offset. `replaces` is the offset of the
+    known survivor that a message comes before. Messages without a valid time make no event.
+    """
     payload = [c for c in MESSAGE_COLUMNS if c not in EVENT_KEY and c not in ("arrived_at", "feed_offset")]
-    first = F.min(F.struct("arrived_at", "feed_offset", *payload)).alias("first")
-    firsts = messages.groupBy(*EVENT_KEY).agg(first)
-    return firsts.select(
+    arrival = F.struct("arrived_at", "feed_offset")
+    new = messages.filter(event_day().isNotNull()).withColumn("known", F.lit(False))
+    either = new.unionByName(known.drop("event_date").withColumn("known", F.lit(True)), allowMissingColumns=True)
+    firsts = either.groupBy(*EVENT_KEY).agg(
+        F.min(F.struct("arrived_at", "feed_offset", *payload)).alias("first"),
+        F.min(F.when(F.col("known"), arrival)).alias("before"),
+    )
+    return firsts.filter(
+        F.col("before").isNull() | (F.struct("first.arrived_at", "first.feed_offset") < F.col("before"))
+    ).select(
         *[F.col(c) if c in EVENT_KEY else F.col(f"first.{c}").alias(c) for c in MESSAGE_COLUMNS],
-        F.to_date(parse_event_time("timestamp")).alias("event_date"),
+        event_day().alias("event_date"),
+        F.col("before.feed_offset").alias("replaces"),
     )
 
 
@@ -153,14 +178,14 @@ def _by_day(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", "event_date")
 
 
-def _progress(spark: SparkSession, out: FeedOutputs) -> tuple[dt.datetime | None, list[str]]:
-    """The latest arrival seen (UTC) and the days still open, as the last finished batch left them."""
+def _progress(spark: SparkSession, out: FeedOutputs) -> tuple[int | None, dt.datetime | None, list[str]]:
+    """The last finished batch, and the latest arrival seen (UTC) and the days still open after it."""
     row = _read(spark, out.progress, PROGRESS_SCHEMA).withColumn("arrived", F.unix_micros("arrived")).orderBy(
         F.desc("batch_id")
     ).first()
     if row is None:
-        return None, []
-    return _instant(row.arrived), list(row.open_days)
+        return None, None, []
+    return row.batch_id, _instant(row.arrived), list(row.open_days)
 
 
 def _instant(micros: int | None) -> dt.datetime | None:
@@ -184,13 +209,16 @@ def write_closed(spark: SparkSession, out: FeedOutputs, days: list[str], upto: d
     counts = [F.count(F.lit(1)), F.count_distinct("user_id"), F.sum("price")]
     on_time = _of_days(events, closed).filter(F.col("arrived_at") < day_closes_at(F.col("event_date")))
     names = ("daily_events", "daily_users", "daily_revenue")
-    daily = on_time.groupBy("event_date").agg(*map(Column.alias, counts, names))
-    _replace_days(_by_day(daily), out.daily, closed, _days(on_time))
+    # A row per day, and one per region and hour: kept, as their days are asked for first.
+    daily = on_time.groupBy("event_date").agg(*map(Column.alias, counts, names)).persist()
+    _replace_days(_by_day(daily), out.daily, closed, _days(daily))
+    daily.unpersist()
     close = hour_closes_at(F.col("event_date"), F.col("event_hour"))
     counted = events.filter((F.col("arrived_at") < close) & (F.lit(True) if upto is None else close <= F.lit(upto)))
     names = ("total_events", "unique_users", "total_revenue")
-    hours = counted.groupBy("region", "event_date", "event_hour").agg(*map(Column.alias, counts, names))
-    _replace_days(_by_day(hours), out.region_hours, days, _days(counted))
+    hours = counted.groupBy("region", "event_date", "event_hour").agg(*map(Column.alias, counts, names)).persist()
+    _replace_days(_by_day(hours), out.region_hours, days, _days(hours))
+    hours.unpersist()
     return [day for day in days if day > last_closed]
 
 
@@ -200,6 +228,30 @@ def _totals() -> list[Column]:
     return [*sums, F.max("last_event").alias("last_event")]
 
 
+def _set_aside(rows: DataFrame, path: str) -> None:
+    """Write rows in folders per event_date, unless an earlier try has done so in full."""
+    if not path_exists(rows.sparkSession, f"{path}/_SUCCESS"):
+        rows.write.mode("overwrite").partitionBy("event_date").parquet(path)
+
+
+def _set_rows_aside(spark: SparkSession, out: FeedOutputs, firsts: DataFrame, anew: list[str], staged: str) -> None:
+    """Set aside what a batch's first deliveries add to each table, and all rows of the days to write anew."""
+    added = clean_rows(firsts.select(*MESSAGE_COLUMNS)).select(*FEED_COLUMNS)
+    if anew:
+        replaced = firsts.filter("replaces IS NOT NULL").select(F.col("replaces").alias("feed_offset"))
+        stored = _of_days(read_events(spark, out), anew)
+        added = _by_day(added.unionByName(stored.join(replaced, "feed_offset", "left_anti")))
+    _set_aside(added, f"{staged}/events")
+    events = _read(spark, f"{staged}/events", FEED_CLEAN_SCHEMA)
+    _set_aside(events.filter(F.col("arrived_at") >= day_closes_at(F.col("event_date"))), f"{staged}/late")
+    single = events.select(
+        "user_id", "region", "event_date", F.lit(1).alias("total_sessions"),
+        F.col("duration_sec").alias("total_time"), F.col("price").alias("total_spent"),
+        F.col("event_timestamp").alias("last_event"),
+    )
+    _set_aside(_by_day(single.groupBy("user_id", "region", "event_date").agg(*_totals())), f"{staged}/user_days")
+
+
 def apply_batch(
     spark: SparkSession,
     out: FeedOutputs,
@@ -209,34 +261,40 @@ def apply_batch(
 ) -> None:
     """The sink of one micro-batch: see the module description for the steps."""
     step = on_step or (lambda _b, _s: None)
-    arrived_before, open_days = _progress(spark, out)
+    finished, arrived_before, open_days = _progress(spark, out)
     staged = f"{out.batches}/batch_id={batch_id}"
-    if not path_exists(spark, f"{staged}/merged/_SUCCESS"):
-        first_deliveries(messages).write.mode("overwrite").parquet(f"{staged}/new")
-        new = spark.read.schema(SURVIVOR_SCHEMA).parquet(f"{staged}/new")
-        stored = _of_days(_read(spark, out.survivors, SURVIVOR_SCHEMA), _days(new))
-        # Brought together by day once, for every table written from them.
-        _by_day(first_deliveries(stored.unionByName(new))).write.mode("overwrite").parquet(f"{staged}/merged")
-    merged = spark.read.schema(SURVIVOR_SCHEMA).parquet(f"{staged}/merged")
-    days = _days(merged)
-    _replace_days(merged.filter("event_date IS NOT NULL"), out.survivors, days, days)
-    cleaned = clean_rows(merged.select(*MESSAGE_COLUMNS)).select(*FEED_COLUMNS)
-    with_events = _days(cleaned)
-    _replace_days(cleaned, out.events, days, with_events)
-    step(batch_id, "events")
-    events = _of_days(read_events(spark, out), days)
-    late = events.filter(F.col("arrived_at") >= day_closes_at(F.col("event_date")))
-    _replace_days(late, out.late, days, _days(late))
-    single = events.select(
-        "user_id", "region", "event_date", F.lit(1).alias("total_sessions"),
-        F.col("duration_sec").alias("total_time"), F.col("price").alias("total_spent"),
-        F.col("event_timestamp").alias("last_event"),
+    if finished == batch_id:
+        remove_own_output(spark, staged)  # in case the job stopped while doing so
+    finish_stopped_merge(spark, out.events)
+    arrivals = messages.groupBy(event_day().cast("string").alias("day")).agg(
+        F.unix_micros(F.max("arrived_at")).alias("latest")
+    ).collect()  # a row per day
+    known = _of_days(_read(spark, out.keys, KEY_SCHEMA), sorted(row.day for row in arrivals if row.day is not None))
+    _set_aside(_by_day(first_deliveries(messages, known)), f"{staged}/firsts")
+    firsts = _read(spark, f"{staged}/firsts", FIRSTS_SCHEMA)
+    touched = firsts.groupBy(F.col("event_date").cast("string").alias("day")).agg(
+        F.bool_or(F.col("replaces").isNotNull()).alias("replaced"),
+        F.bool_or(F.col("arrived_at") < day_closes_at(F.col("event_date"))).alias("on_time"),
+    ).collect()  # a row per day
+    anew = sorted(row.day for row in touched if row.replaced)
+    _set_rows_aside(spark, out, firsts, anew, staged)
+    for name, schema, table in (
+        ("events", FEED_CLEAN_SCHEMA, out.events),
+        ("late", FEED_CLEAN_SCHEMA, out.late),
+        ("user_days", USER_DAY_SCHEMA, out.user_days),
+    ):
+        if anew:
+            rows = _of_days(_read(spark, f"{staged}/{name}", schema), anew)
+            _replace_days(rows, table, anew, _days(rows))
+        move_day_files(spark, f"{staged}/{name}", table, keep=anew)
+    # Keys written twice by a replay do no harm.
+    firsts.select(*_read(spark, out.keys, KEY_SCHEMA).columns).write.mode("append").partitionBy("event_date").parquet(
+        out.keys
     )
-    totals = single.groupBy("user_id", "region", "event_date").agg(*_totals())
-    _replace_days(_by_day(totals), out.user_days, days, with_events)
-    latest = _instant(merged.agg(F.unix_micros(F.max("arrived_at"))).first()[0])
+    step(batch_id, "events")
+    latest = _instant(max((row.latest for row in arrivals if row.latest is not None), default=None))
     arrived = max([t for t in (arrived_before, latest) if t is not None], default=None)
-    still_open = sorted({*open_days, *days})
+    still_open = sorted({*open_days, *(row.day for row in touched if row.on_time)})
     if arrived is not None:
         still_open = write_closed(spark, out, still_open, arrived)
     # Two records take turns, so one is whole whenever the job stops.
@@ -290,7 +348,7 @@ def run_feed_job(spark: SparkSession, source_dir: str, root: str, **kwargs) -> F
 
 def close_remaining(spark: SparkSession, out: FeedOutputs) -> None:
     """At the end of a finite feed, close every day and hour that is still open."""
-    _, open_days = _progress(spark, out)
+    _, _, open_days = _progress(spark, out)
     write_closed(spark, out, open_days, None)
 
 
@@ -321,5 +379,5 @@ def read_user_totals(spark: SparkSession, out: FeedOutputs) -> DataFrame:
 
     A batch so has to write the totals of its own days only, however long the feed runs.
     """
-    by_day = _read(spark, out.user_days, f"{USER_TOTAL_SCHEMA}, event_date date")
+    by_day = _read(spark, out.user_days, USER_DAY_SCHEMA)
     return by_day.groupBy("user_id", "region").agg(*_totals())

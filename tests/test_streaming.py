@@ -61,3 +61,24 @@ def test_interleaved_offsets_and_restart(spark, files, tmp_path):
     assert totals == {"a": (1, 1.0), "b": (1, 9.0), "c": (1, 2.5), "far": (1, 1.0)}
     daily = {str(r.event_date): r.daily_events for r in stream.read_daily(spark, out).collect()}
     assert daily == {"2026-10-10": 3, "9999-12-31": 1}
+
+
+def test_a_batch_adds_to_stored_days(spark, tmp_path):
+    """Later batches leave a day's files alone, unless a message comes before one that is stored."""
+    first = [message(1, 0, 1, "a", "2026-10-10 00:00:01"), message(2, 0, 2, "b", "2026-10-10 00:00:01")]
+    source, root = feed_of(spark, str(tmp_path / "in"), first), str(tmp_path / "out")
+
+    def day_files() -> set[str]:
+        return {str(f) for f in (tmp_path / "out" / "events" / "event_date=2026-10-10").glob("*.parquet")}
+
+    stream.run_feed_job(spark, source, root)
+    stored = day_files()
+    feed_of(spark, source, [message(3, 0, 3, "c", "2026-10-10 00:00:01"), message(4, 0, 4, "a", "2026-10-10 00:00:01")])
+    stream.run_feed_job(spark, source, root)
+    assert stored and stored < day_files()
+    feed_of(spark, source, [message(5, 1, 0, "a", "2026-10-10 00:00:01", price=7.0)])
+    out = stream.run_feed_job(spark, source, root)
+    assert not stored & day_files()
+    assert {(r.user_id, r.feed_offset) for r in stream.read_events(spark, out).collect()} == {("a", 5), ("b", 2), ("c", 3)}
+    totals = {r.user_id: r.total_spent for r in stream.read_user_totals(spark, out).collect()}
+    assert totals == {"a": 7.0, "b": 1.0, "c": 1.0}
