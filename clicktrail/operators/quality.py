@@ -27,15 +27,20 @@ def raw_profile(raw: DataFrame) -> DataFrame:
     Distinct counts ignore NULL but count ''. Timestamp bounds are the least
     and greatest text by code point, valid or not.
     """
-    return raw.agg(
+    totals = raw.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.count_distinct("user_id").alias("distinct_users"),
-        F.count_distinct("region").alias("distinct_regions"),
         F.min("timestamp").alias("min_timestamp"),
         F.max("timestamp").alias("max_timestamp"),
         F.count_if(F.col("user_id").isNull() | (F.col("user_id") == "")).alias("blank_users"),
         F.count_if(F.col("duration_sec") < 0).alias("negative_durations"),
     )
+    # Each column's values on their own: counted in one go, every row would be sorted once per column.
+    users = raw.select("user_id").distinct().agg(F.count("user_id").alias("distinct_users"))
+    regions = raw.select("region").distinct().agg(F.count("region").alias("distinct_regions"))
+    return totals.crossJoin(users).crossJoin(regions).select(
+        "total_rows", "distinct_users", "distinct_regions", "min_timestamp", "max_timestamp",
+        "blank_users", "negative_durations",
+    )
 
 
 def column_profile(raw: DataFrame) -> DataFrame:

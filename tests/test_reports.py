@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from clicktrail.operators import quality
 from clicktrail.plans import reports
 from tests.compare import duck, rows_equal
 
@@ -64,3 +65,12 @@ def test_report_matches_sql(spark, data_root, name, folder):
     job, sql = PAIRS[name]
     ok, why = rows_equal(job(spark, base), duck(base), sql)
     assert ok, f"{name} on {folder}: {why}"
+
+
+def test_raw_profile_reads_no_row_twice(spark):
+    """NULL is no value and '' is one; rows are not multiplied to count several columns."""
+    rows = [("a", "r", "2", 1), ("a", "", "10", -1), (None, None, None, None), ("", "r", "x", 5)]
+    raw = spark.createDataFrame(rows, "user_id string, region string, timestamp string, duration_sec int")
+    profile = quality.raw_profile(raw)
+    assert tuple(profile.first()) == (4, 2, 2, "10", "x", 2, 1)
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
