@@ -90,7 +90,8 @@ def replace_days(spark: SparkSession, store: EventStore, on_step: Callable[[str]
     for day in sorted(removed):
         rows = staying.filter(F.col("event_date") == F.lit(day)) if staying is not None else spark.createDataFrame([], CLEAN_SCHEMA)
         folder = f"{store.events}/event_date={day.isoformat()}"
-        rows.drop("event_date").hint("rebalance").write.mode("overwrite").parquet(folder)
+        # Set aside in files of a good size already.
+        rows.drop("event_date").write.mode("overwrite").parquet(folder)
         on_step(f"day {day}")
     spark.createDataFrame([], REMOVED_SCHEMA).write.mode("overwrite").parquet(store.removed)
     on_step("replaced")
