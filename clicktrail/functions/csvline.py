@@ -32,7 +32,10 @@ BOM = "﻿"
 def split_csv_line(line: Column | str) -> Column:
     """Field texts of a line as array<string>: quotes resolved, an empty field NULL."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.transform(F.regexp_extract_all(c, F.lit(_FIELD), 0), _field_text)
+    quoted = F.transform(F.regexp_extract_all(c, F.lit(_FIELD), 0), _field_text)
+    # Most lines hold no quote, and then every comma ends a field.
+    plain = F.transform(F.split(c, ","), lambda text: F.nullif(text, F.lit("")))
+    return F.when(c.contains('"'), quoted).otherwise(plain)
 
 
 def _field_text(raw: Column) -> Column:
